@@ -58,6 +58,16 @@ def land_bronze_jsonl(spark: SparkSession, root: str, overwrite: bool = False) -
     return landed_line_counts(spark, target)
 
 
+def land_jsonl_folders(
+    spark: SparkSession, root: str, target: str, sources: tuple[str, ...], overwrite: bool = False
+) -> str:
+    """Land the bronze rows of the given sources as JSON Lines under ``target``; returns it."""
+    prepare(spark)
+    frames = {s: read_bronze(spark, root, s) for s in sources}
+    landing.land_jsonl(spark, frames, target, overwrite=overwrite)
+    return target
+
+
 def landed_line_counts(spark: SparkSession, target: str) -> DataFrame:
     """Lines per (source, ingest_date) folder of a landing root."""
     text = spark.read.option("basePath", target).text(f"{target.rstrip('/')}/source=*/{DAY}=*")
