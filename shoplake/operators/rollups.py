@@ -161,9 +161,13 @@ def revenue_anomalies(
     grid = products.select("category").distinct().select(
         "category", F.explode(days).alias(DAY)
     )
-    series = grid.join(by_category, ["category", DAY], "left").withColumn(
-        "revenue", F.coalesce(F.col("_revenue"), F.lit(0.0))
+    # NULL is a category of its own, so categories match NULL-safely.
+    matched = grid.join(
+        by_category.withColumnRenamed("category", "_c").withColumnRenamed(DAY, "_d"),
+        F.col("category").eqNullSafe(F.col("_c")) & (F.col(DAY) == F.col("_d")),
+        "left",
     )
+    series = matched.drop("_c", "_d").withColumn("revenue", F.coalesce(F.col("_revenue"), F.lit(0.0)))
     window = Window.partitionBy("category").orderBy(day_number()).rangeBetween(-lookback, -1)
     stats = series.select(
         "category",
