@@ -35,13 +35,14 @@ def newest_first(recency: str, tie_breakers: list[str]) -> list[Column]:
 def keep_newest(df: DataFrame, keys: list[str], recency: str, tie_breakers: list[str]) -> DataFrame:
     """One row per key: the newest copy, ties broken on the remaining columns.
 
-    Planned as a ranked window with limit 1, which Spark evaluates partially
-    before the shuffle, so repeated copies are thinned map-side.
+    The kept row is the first of its key group in that order, the one without
+    a predecessor. Rows are shuffled once on the key and sorted once there:
+    copies are rare, so thinning them before the shuffle (what a rank filter
+    would plan) would cost a second full sort for little gain.
     """
     window = Window.partitionBy(*keys).orderBy(*newest_first(recency, tie_breakers))
-    return df.withColumn("_copy_rank", F.row_number().over(window)).where("_copy_rank = 1").drop(
-        "_copy_rank"
-    )
+    first = F.lag(F.lit(True)).over(window).isNull()
+    return df.withColumn("_first_copy", first).where("_first_copy").drop("_first_copy")
 
 
 def dedup_columns(contract: SilverContract) -> tuple[list[str], list[str]]:

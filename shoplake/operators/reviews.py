@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.contracts import DAY
 from shoplake.operators.metrics import is_event
 from shoplake.operators.rollups import rating_band
+from shoplake.session import checkpoint_root
 
 PRODUCT = "product_id"
 USER = "user_id"
@@ -29,14 +30,19 @@ def terms(text: Column) -> Column:
 
 
 def review_term_counts(reviews: DataFrame, k: int = 50, min_reviews: int = 2) -> DataFrame:
-    """Most frequent terms per sentiment band: reviews containing each, and occurrences."""
-    texts = reviews.where(F.col("review_text").isNotNull()).select(
-        DAY, "review_id", rating_band(F.col("rating")).alias("band"),
-        F.explode(terms(F.col("review_text"))).alias("term"),
-    )
-    per_review = texts.groupBy("band", DAY, "review_id", "term").agg(F.count("*").alias("_n"))
-    per_term = per_review.groupBy("band", "term").agg(
-        F.count("*").alias("reviews"), F.sum("_n").alias("occurrences")
+    """Most frequent terms per sentiment band: reviews containing each, and occurrences.
+
+    Review texts repeat a lot, so each distinct (band, text) is tokenised once
+    and its term counts are weighted by the number of reviews carrying it.
+    """
+    texts = reviews.where(F.col("review_text").isNotNull()).groupBy(
+        rating_band(F.col("rating")).alias("band"), "review_text"
+    ).agg(F.count("*").alias("_reviews"))
+    per_text = texts.select(
+        "band", "review_text", "_reviews", F.explode(terms(F.col("review_text"))).alias("term")
+    ).groupBy("band", "review_text", "_reviews", "term").agg(F.count("*").alias("_n"))
+    per_term = per_text.groupBy("band", "term").agg(
+        F.sum("_reviews").alias("reviews"), F.sum(F.col("_n") * F.col("_reviews")).alias("occurrences")
     )
     window = Window.partitionBy("band").orderBy(F.col("reviews").desc(), F.col("term").asc())
     ranked = per_term.where(F.col("reviews") >= min_reviews).withColumn(
@@ -99,14 +105,20 @@ def normalized_words(text: Column) -> Column:
 
 
 def word_shingles(words: Column, width: int = 3) -> Column:
-    """Distinct runs of ``width`` consecutive words."""
+    """Distinct runs of ``width`` consecutive words; empty when there are fewer words.
+
+    ``words`` should name an existing array column: an expression would be
+    evaluated again for every word position.
+    """
     starts = F.sequence(F.lit(0), F.size(words) - width)
-    return F.array_distinct(
+    runs = F.array_distinct(
         F.transform(
             starts,
-            lambda i: F.concat_ws(" ", *[F.element_at(words, i + j + 1) for j in range(width)]),
+            lambda i: F.concat_ws(" ", *[F.try_element_at(words, i + j + 1) for j in range(width)]),
         )
     )
+    # The guard keeps the expression safe wherever the optimizer evaluates it.
+    return F.when(F.size(words) >= width, runs).otherwise(F.array().cast("array<string>"))
 
 
 def near_duplicate_reviews(
@@ -122,47 +134,56 @@ def near_duplicate_reviews(
     candidates. A pair with similarity s shares some key with probability
     1 - (1 - s^r)^b, near 1 above 0.8 for the defaults. Every candidate's
     similarity is then computed exactly from the shingle sets, so no pair
-    below the threshold is reported.
+    below the threshold is reported. Only texts with nearly the same shingles
+    share a key, so a key's group is a cluster of near duplicates.
     """
-    words = normalized_words(F.col("review_text"))
-    texts = (
+    # Distinct texts are far fewer than reviews. Checkpointing them (into the
+    # session's checkpoint folder) lets the text functions below run once per
+    # distinct text: otherwise the optimizer pushes them back below the
+    # grouping, onto every review row, and repeats them for each branch.
+    checkpoint_root(reviews.sparkSession)
+    raw = (
         reviews.where(F.col("review_text").isNotNull())
-        .select(words.alias("_words"))
-        .where(F.size("_words") >= 3)
-        .groupBy(F.array_join("_words", " ").alias("text"))
-        .agg(F.count("*").alias("reviews"), F.first("_words").alias("_words"))
-        .select("text", "reviews", word_shingles(F.col("_words")).alias("shingles"))
+        .groupBy("review_text")
+        .agg(F.count("*").alias("_n"))
+        .checkpoint()
+    )
+    words = raw.select(normalized_words(F.col("review_text")).alias("_words"), "_n").where(
+        F.size("_words") >= 3
     )
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows_per_band - 1)),
-        lambda k: F.array_min(F.transform(F.col("shingles"), lambda s: F.xxhash64(k, s))),
+    texts = (
+        words.groupBy(F.array_join("_words", " ").alias("text"))
+        .agg(F.sum("_n").alias("reviews"))
+        .withColumn("_words", F.split("text", " "))
+        .withColumn("shingles", word_shingles(F.col("_words")))
+        .drop("_words")
+        .checkpoint()
     )
-    signed = texts.select("text", hashes.alias("_sig"))
-    keyed = signed.select(
-        "text",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(b, F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("_band_key"),
-    ).distinct()
-    a = keyed.select(F.col("text").alias("text_a"), "_band_key")
-    b = keyed.select(F.col("text").alias("text_b"), "_band_key")
-    candidates = a.join(b, "_band_key").where(F.col("text_a") < F.col("text_b")).select(
-        "text_a", "text_b"
-    ).distinct()
-    left = texts.select(
-        F.col("text").alias("text_a"), F.col("shingles").alias("_sa"), F.col("reviews").alias("reviews_a")
+    # Min-hash signature: for each of bands * rows_per_band seeded hashes, the
+    # smallest hash over the text's shingles, as plain aggregate columns.
+    n_hashes = bands * rows_per_band
+    per_shingle = texts.select("text", F.explode("shingles").alias("_s"))
+    signature = per_shingle.groupBy("text").agg(
+        *[F.min(F.xxhash64(F.lit(k), F.col("_s"))).alias(f"_h{k}") for k in range(n_hashes)]
     )
-    right = texts.select(
-        F.col("text").alias("text_b"), F.col("shingles").alias("_sb"), F.col("reviews").alias("reviews_b")
+    band_keys = F.array_distinct(
+        F.array(
+            *[
+                F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows_per_band + j}") for j in range(rows_per_band)])
+                for b in range(bands)
+            ]
+        )
     )
-    scored = candidates.join(left, "text_a").join(right, "text_b").withColumn(
-        "similarity",
-        F.size(F.array_intersect("_sa", "_sb")).cast("double")
-        / F.size(F.array_union("_sa", "_sb")).cast("double"),
+    keyed = signature.select("text", F.explode(band_keys).alias("_band_key")).join(texts, "text")
+    a = keyed.select(
+        "_band_key", F.col("text").alias("text_a"), F.col("reviews").alias("reviews_a"), F.col("shingles").alias("_sa")
     )
-    return scored.where(F.col("similarity") >= threshold).select(
-        "text_a", "text_b", "similarity", "reviews_a", "reviews_b"
+    b = keyed.select(
+        "_band_key", F.col("text").alias("text_b"), F.col("reviews").alias("reviews_b"), F.col("shingles").alias("_sb")
     )
+    pairs = a.join(b, "_band_key").where(F.col("text_a") < F.col("text_b"))
+    similarity = F.size(F.array_intersect("_sa", "_sb")).cast("double") / F.size(
+        F.array_union("_sa", "_sb")
+    ).cast("double")
+    scored = pairs.select("text_a", "text_b", similarity.alias("similarity"), "reviews_a", "reviews_b")
+    return scored.where(F.col("similarity") >= threshold).dropDuplicates(["text_a", "text_b"])
