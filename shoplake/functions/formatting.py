@@ -1,0 +1,37 @@
+"""Column helpers for rendering ids, times and money the way landed records carry them."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Renders an instant as ISO-8601 UTC text with microseconds and an offset, e.g. 2026-03-11T02:00:00.123456+00:00.
+ISO_OUTPUT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+
+
+def format_id(prefix: str, number: Column, width: int) -> Column:
+    """Prefix plus the number zero-padded to ``width`` digits (longer numbers are kept whole)."""
+    return F.when(number.isNotNull(), F.format_string(f"{prefix}%0{width}d", number.cast("long")))
+
+
+def round_money(value: Column) -> Column:
+    """Rounded to cents, half away from zero."""
+    return F.round(value, 2)
+
+
+def offset_timestamp(day: dt.date | Column, seconds: Column) -> Column:
+    """UTC midnight of ``day`` plus a number of seconds."""
+    day_col = F.lit(day) if isinstance(day, dt.date) else day
+    return F.timestamp_seconds(F.unix_date(day_col).cast("long") * 86400 + seconds.cast("long"))
+
+
+def format_timestamp(ts: Column) -> Column:
+    """ISO-8601 text of an instant in UTC (the session time zone must be UTC)."""
+    return F.date_format(ts, ISO_OUTPUT_FORMAT)
+
+
+def compose_text(*parts: Column, separator: str = " ") -> Column:
+    """Non-NULL parts joined by a separator."""
+    return F.concat_ws(separator, *parts)

@@ -58,6 +58,13 @@ def latest_snapshot(table: DataFrame) -> DataFrame:
     return table.where(F.col(DAY) == table.select(F.max(DAY)).scalar())
 
 
+def register_latest_view(spark: SparkSession, table: str, view: str = "v_product_metrics_latest") -> DataFrame:
+    """A temporary view of the serving table restricted to its newest date."""
+    latest = latest_snapshot(read_serving(spark, table))
+    latest.createOrReplaceTempView(view)
+    return latest
+
+
 def validation_totals(gold: DataFrame) -> DataFrame:
     """One row: row count and totals of views, orders and revenue rounded to cents."""
     return gold.agg(
