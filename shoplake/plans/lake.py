@@ -10,6 +10,7 @@ over many days equals the daily runs put together.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +71,11 @@ def landed_days(
     The result has one value per day of data, so it is small metadata; only
     the day column is read, and Parquet statistics keep that scan cheap.
     """
-    days: set[dt.date] = set()
-    for source in sources:
-        frame = read_bronze(spark, bronze_root, source, first_day, last_day)
-        days.update(r[0] for r in frame.select(DAY).distinct().collect())
-    return sorted(d for d in days if d is not None)
+    frames = [read_bronze(spark, bronze_root, s, first_day, last_day).select(DAY) for s in sources]
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.union(frame)
+    return sorted(r[0] for r in union.distinct().collect() if r[0] is not None)
 
 
 def build_silver(
@@ -116,9 +117,16 @@ def read_gold(
 
 
 def run_days(spark: SparkSession, bronze_root: str, lake: Lake, days: list[dt.date]) -> None:
-    """Silver for every source, then gold, for the given days; stops at the first failure."""
-    for source in SOURCES:
-        build_silver(spark, bronze_root, lake, source, days)
+    """Silver for every source, then gold, for the given days.
+
+    The three silver tables are independent, so their jobs are submitted
+    together and share the cluster; gold starts only once all three
+    succeeded, and the first failure is raised before anything downstream runs.
+    """
+    with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
+        pending = [pool.submit(build_silver, spark, bronze_root, lake, s, days) for s in SOURCES]
+        for job in pending:
+            job.result()
     build_gold(spark, lake, days)
 
 
