@@ -35,14 +35,15 @@ def newest_first(recency: str, tie_breakers: list[str]) -> list[Column]:
 def keep_newest(df: DataFrame, keys: list[str], recency: str, tie_breakers: list[str]) -> DataFrame:
     """One row per key: the newest copy, ties broken on the remaining columns.
 
-    The kept row is the first of its key group in that order, the one without
-    a predecessor. Rows are shuffled once on the key and sorted once there:
-    copies are rare, so thinning them before the shuffle (what a rank filter
-    would plan) would cost a second full sort for little gain.
+    A rank filter (``row_number() = 1``) plans as a partial limit in every map
+    task before the shuffle and a final one after it, so however many copies
+    a key has, at most one per map task crosses the shuffle: a key repeated
+    across a large share of the input cannot pile up in one task.
     """
     window = Window.partitionBy(*keys).orderBy(*newest_first(recency, tie_breakers))
-    first = F.lag(F.lit(True)).over(window).isNull()
-    return df.withColumn("_first_copy", first).where("_first_copy").drop("_first_copy")
+    return df.withColumn("_copy_rank", F.row_number().over(window)).where("_copy_rank = 1").drop(
+        "_copy_rank"
+    )
 
 
 def dedup_columns(contract: SilverContract) -> tuple[list[str], list[str]]:

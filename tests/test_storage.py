@@ -20,6 +20,10 @@ def _same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _rounded(df):
+    return df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+
 def test_overwrite_day_replaces_one_day_and_clears_empty_results(spark, sf0001):
     lake = Lake(new_workspace(spark, "storage-test"))
     days = landed_days(spark, sf0001, sources=("events",))
@@ -109,3 +113,11 @@ def test_partition_inventory_reports_missing_tables(spark, sf0001):
 
 def test_days_are_dates(spark, sf0001):
     assert all(isinstance(d, dt.date) for d in landed_days(spark, sf0001))
+
+
+def test_jobs_read_a_written_lake_like_the_landed_tables(spark, sf0001):
+    lake = Lake(new_workspace(spark, "lake-root"))
+    run_days(spark, sf0001, lake, landed_days(spark, sf0001))
+    for job in (analytics.conversion_funnel, analytics.category_daily_metrics, analytics.daily_kpis):
+        # Sums of doubles depend on the order rows meet in, so doubles compare at 1e-6.
+        assert _same(_rounded(job(spark, lake.root)), _rounded(job(spark, sf0001)))
