@@ -18,7 +18,6 @@ from shoplake.plans import serving
 from shoplake.plans.lake import (
     SOURCES,
     Lake,
-    build_gold,
     build_silver,
     gold_frame,
     landed_days,
