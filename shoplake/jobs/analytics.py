@@ -163,6 +163,16 @@ def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.user_retention_cohorts(_events(spark, root))
 
 
+def session_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sessions (thirty-minute gaps) that include a purchase, per day of session start."""
+    return clickstream.session_purchase_rate(_events(spark, root))
+
+
+def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the share of catalogue products that were viewed and that were ordered."""
+    return rollups.catalogue_coverage(gold(spark, root))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Events per arrival day by lateness in days."""
     return rollups.late_arrivals(_events(spark, root))

@@ -315,3 +315,17 @@ def user_retention_cohorts(events: DataFrame) -> DataFrame:
         active_users.alias("active_users"),
         (active_users.cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
     )
+
+
+def session_purchase_rate(events: DataFrame) -> DataFrame:
+    """Per UTC day of session start: sessions, sessions with a purchase, and their share."""
+    sessions = user_sessions(events).withColumn("session_day", F.to_date("session_start"))
+    g = sessions.groupBy("session_day").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(F.col("purchases") > 0).alias("buying_sessions"),
+        F.avg("events").alias("mean_events"),
+    )
+    return g.select(
+        "session_day", "sessions", "buying_sessions",
+        ratio("buying_sessions", "sessions").alias("purchase_rate"), "mean_events",
+    )

@@ -255,3 +255,17 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     g = events.groupBy(DAY, lag_days.alias("lag_days")).agg(F.count("*").alias("events"))
     total = F.sum("events").over(Window.partitionBy(DAY))
     return g.select(DAY, "lag_days", "events", (F.col("events") / total).alias("share"))
+
+
+def catalogue_coverage(gold: DataFrame) -> DataFrame:
+    """Per day: catalogue size and the share of its products that were viewed and ordered."""
+    g = gold.groupBy(DAY).agg(
+        F.count("*").alias("catalogue_products"),
+        F.count_if(F.col("total_views") > 0).alias("viewed_products"),
+        F.count_if(F.col("total_orders") > 0).alias("ordered_products"),
+    )
+    return g.select(
+        DAY, "catalogue_products", "viewed_products", "ordered_products",
+        (F.col("viewed_products") / F.col("catalogue_products")).alias("viewed_share"),
+        (F.col("ordered_products") / F.col("catalogue_products")).alias("ordered_share"),
+    )

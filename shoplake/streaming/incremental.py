@@ -37,7 +37,6 @@ from shoplake.operators.cleaning import conform, dedup_columns, drop_null_keys,
 from shoplake.operators.metrics import count_events, product_metrics
 from shoplake.sources.storage import overwrite_days, read_days
 
-ENVELOPE = "source string, ingest_date date, record string"
 
 
 def landed_stream(

@@ -66,6 +66,8 @@ CASES = [
     ("duplicate_key_report", analytics.duplicate_key_report),
     ("quarantine_bad_values", analytics.quarantine_bad_values),
     ("schema_drift_report", analytics.schema_drift_report),
+    ("session_purchase_rate", analytics.session_purchase_rate),
+    ("catalogue_coverage", analytics.catalogue_coverage),
     ("silver_events", streams.streaming_silver_events),
     ("streaming_hourly_event_counts", streams.streaming_hourly_event_counts),
     ("gold_product_metrics", streams.streaming_product_metrics),
