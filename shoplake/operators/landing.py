@@ -111,8 +111,10 @@ def discover_schema(lines: DataFrame, max_depth: int = 32) -> DataFrame:
     Nested objects are walked one level per pass; passes stop as soon as a
     level holds no objects.
     """
+    # try_parse_json: a valid object Spark's parser still refuses (a repeated
+    # key, say) must not fail the whole job.
     valid = lines.where(is_json_object(F.col("value"))).select(
-        "source", DAY, F.parse_json("value").alias("_v")
+        "source", DAY, F.try_parse_json("value").alias("_v")
     )
     level = valid.select("source", DAY, _members(F.col("_v")).alias("path", "_x"))
     levels = []

@@ -98,3 +98,21 @@ def test_cleaning_ignores_input_order_and_partitioning(spark):
     a = clean(events, EVENTS)
     b = clean(events.repartition(5).orderBy(F.rand(3)), EVENTS)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_metadata_as_map_or_partial_struct(spark):
+    # Made-up events: metadata arrives as a map, and as a struct lacking most fields.
+    as_map = spark.createDataFrame(
+        [("E1", "view", {"device": "mobile", "order_value_usd": "1.5"}, DAY), ("E2", "view", None, DAY)],
+        "event_id string, event_type string, metadata map<string,string>, ingest_date date",
+    )
+    partial = spark.createDataFrame(
+        [("E1", "view", ("tablet",), DAY)],
+        "event_id string, event_type string, metadata struct<device:string>, ingest_date date",
+    )
+    rows = {r.event_id: r for r in clean(as_map, EVENTS).collect()}
+    assert rows["E1"].device == "mobile" and rows["E1"].order_value_usd == 1.5 and rows["E1"].browser is None
+    assert rows["E2"].device is None
+    row = clean(partial, EVENTS).first()
+    assert row.device == "tablet" and row.experiment_variant is None and row.user_id is None
+    assert clean(partial, EVENTS).columns == EVENTS.columns

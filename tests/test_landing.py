@@ -148,3 +148,14 @@ def test_land_bronze_round_trip_and_refusal(spark, sf0001):
     landing.land_jsonl(spark, {"events": frames["events"]}, target, overwrite=True)
     again = landing_jobs.read_landed(spark, target, "events")
     assert again.count() == frames["events"].count()
+
+
+def test_discover_schema_survives_odd_objects(spark):
+    # Made-up lines: a repeated key, deep nesting, an array of objects, a broken line.
+    lines = ['{"a":1,"a":2}', '{"b":{"c":{"d":null}}}', '{"e":[{"f":1}]}', '{"g":']
+    df = spark.createDataFrame(
+        [("events", i, v) for i, v in enumerate(lines)], "source string, line_no int, value string"
+    ).selectExpr("source", "DATE'2026-03-11' AS ingest_date", "value")
+    got = {r.field_path: list(r.json_types) for r in landing.discover_schema(df).collect()}
+    assert got["b"] == ["object"] and got["b.c"] == ["object"] and got["b.c.d"] == ["null"]
+    assert got["e"] == ["array"] and "e.f" not in got
