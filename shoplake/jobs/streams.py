@@ -26,19 +26,19 @@ def _run(
     return store
 
 
-def streaming_silver_events(spark: SparkSession, root: str, files_per_trigger: int = 8) -> DataFrame:
+def streaming_silver_events(spark: SparkSession, root: str, files_per_trigger: int = 64) -> DataFrame:
     """Silver events kept up to date from a stream of landed event files."""
     store = _run(spark, root, ("events",), None, files_per_trigger)
     return inc.current_silver(spark, store, "events")
 
 
-def streaming_hourly_event_counts(spark: SparkSession, root: str, files_per_trigger: int = 8) -> DataFrame:
+def streaming_hourly_event_counts(spark: SparkSession, root: str, files_per_trigger: int = 64) -> DataFrame:
     """Hourly event counts per product, late rows merged into their windows."""
     store = _run(spark, root, ("events",), inc.refresh_hourly, files_per_trigger)
     return inc.read_hourly(spark, store)
 
 
-def streaming_product_metrics(spark: SparkSession, root: str, files_per_trigger: int = 8) -> DataFrame:
+def streaming_product_metrics(spark: SparkSession, root: str, files_per_trigger: int = 64) -> DataFrame:
     """Per-product daily metrics maintained from catalogue, event and review streams."""
     store = _run(spark, root, ("products", "events", "reviews"), inc.refresh_gold, files_per_trigger)
     return inc.read_gold(spark, store)

@@ -86,11 +86,10 @@ def latest_marked_at_or_before(
     stamp = F.struct(F.col(ts).alias("t"), F.col("_value").alias("v"))
     local = framed.withColumn("_local", F.max(F.when(F.col("_marked"), stamp)).over(inside))
 
-    # The latest marked row of each earlier bucket, handed to later buckets.
-    per_bucket = framed.where(F.col("_marked")).groupBy(entity, BUCKET).agg(
-        F.max(stamp).alias("_bucket_last")
+    # The latest marked row of each bucket (NULL when it has none), handed to later buckets.
+    buckets = framed.groupBy(entity, BUCKET).agg(
+        F.max(F.when(F.col("_marked"), stamp)).alias("_bucket_last")
     )
-    buckets = framed.select(entity, BUCKET).distinct().join(per_bucket, [entity, BUCKET], "left")
     earlier = Window.partitionBy(entity).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     handover = buckets.select(
         entity, BUCKET, F.max("_bucket_last").over(earlier).alias("_carried")
