@@ -19,6 +19,7 @@ from shoplake.operators import (
     rollups,
     sketches,
 )
+from shoplake.plans import current
 from shoplake.session import new_workspace, prepare
 from shoplake.sources.tables import read_bronze, read_table
 
@@ -283,23 +284,13 @@ def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current-products table after merging every day's catalogue in order.
 
     Each day's merge is written as a new version of the table under the
-    session's checkpoint folder, so a stopped run resumes from the last
-    written version and merging a day twice changes nothing.
+    session's checkpoint folder; see ``shoplake.plans.current`` for resuming.
     """
     prepare(spark)
-    products = _products(spark, root)
-    days = sorted(r[0] for r in products.select("ingest_date").distinct().collect())
-    folder = new_workspace(spark, "current-products")
-    current = None
-    for day in days:
-        snapshot = products.where(products["ingest_date"] == day)
-        merged = catalogue.merge_catalogue(current, snapshot)
-        path = f"{folder}/through={day.isoformat()}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
+    merged = current.merge_days(spark, _products(spark, root), new_workspace(spark, "current-products"))
+    if merged is None:
         return spark.createDataFrame([], catalogue_schema())
-    return current
+    return merged
 
 
 def catalogue_schema() -> str:

@@ -10,6 +10,7 @@ over many days equals the daily runs put together.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 
 from shoplake.contracts import CONTRACTS, DAY, GOLD_SCHEMA, SILVER_SCHEMAS
 from shoplake.operators.cleaning import clean
+from shoplake.operators.quality import reconcile_counts
 from shoplake.operators.metrics import product_metrics
 from shoplake.sources.storage import overwrite_days, read_days
 from shoplake.sources.tables import read_bronze
 
 SOURCES = ("products", "events", "reviews")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -80,12 +84,22 @@ def landed_days(
 
 def build_silver(
     spark: SparkSession, bronze_root: str, lake: Lake, source: str, days: list[dt.date]
-) -> None:
-    """Rewrite the silver partitions of the given days for one source."""
+) -> list[tuple]:
+    """Rewrite the silver partitions of the given days for one source.
+
+    Returns and logs, per day, the rows landed, dropped for a missing key,
+    removed as duplicates and kept (one small row per day).
+    """
     if not days:
-        return
-    frame = silver_frame(spark, bronze_root, source, min(days), max(days))
+        return []
+    first, last = min(days), max(days)
+    frame = silver_frame(spark, bronze_root, source, first, last)
     overwrite_days(frame, lake.silver(source), days)
+    landed = read_bronze(spark, bronze_root, source, first, last).where(F.col(DAY).isin(*days))
+    counts = [tuple(r) for r in reconcile_counts({source: landed}).orderBy(DAY).collect()]
+    for row in counts:
+        log.info("silver %s %s: landed %d, missing key %d, duplicates %d, clean %d", *row)
+    return counts
 
 
 def read_silver(
@@ -98,13 +112,20 @@ def read_silver(
     return read_days(spark, lake.silver(source), SILVER_SCHEMAS[source], first_day, last_day)
 
 
-def build_gold(spark: SparkSession, lake: Lake, days: list[dt.date]) -> None:
-    """Rewrite the gold partitions of the given days from the written silver tables."""
+def build_gold(spark: SparkSession, lake: Lake, days: list[dt.date]) -> list[tuple]:
+    """Rewrite the gold partitions of the given days from the written silver tables.
+
+    Returns and logs the gold rows per rewritten day.
+    """
     if not days:
-        return
+        return []
     first, last = min(days), max(days)
     frames = [read_silver(spark, lake, s, first, last) for s in SOURCES]
     overwrite_days(gold_frame(*frames), lake.gold, days)
+    counts = [tuple(r) for r in rows_by_ingest_date(read_gold(spark, lake, first, last)).collect()]
+    for row in counts:
+        log.info("gold %s: %d rows", *row)
+    return counts
 
 
 def read_gold(

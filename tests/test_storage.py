@@ -121,3 +121,18 @@ def test_jobs_read_a_written_lake_like_the_landed_tables(spark, sf0001):
     for job in (analytics.conversion_funnel, analytics.category_daily_metrics, analytics.daily_kpis):
         # Sums of doubles depend on the order rows meet in, so doubles compare at 1e-6.
         assert _same(_rounded(job(spark, lake.root)), _rounded(job(spark, sf0001)))
+
+
+def test_current_products_resume_after_a_stop(spark, sf0001):
+    from shoplake.plans import current
+
+    products = core.silver(spark, sf0001, "products")
+    days = landed_days(spark, sf0001, sources=("products",))
+    folder = new_workspace(spark, "current-test")
+    current.merge_days(spark, products.where(F.col("ingest_date") <= days[4]), folder)
+    assert current.merged_versions(spark, folder)[-1] == days[4]
+    resumed = current.merge_days(spark, products, folder)
+    again = current.merge_days(spark, products, folder)
+    once = current.merge_days(spark, products, new_workspace(spark, "current-once"))
+    assert _same(resumed, once) and _same(again, once)
+    assert current.merged_versions(spark, folder) == days
