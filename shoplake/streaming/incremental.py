@@ -42,7 +42,12 @@ from shoplake.sources.storage import overwrite_days, read_days
 def landed_stream(
     spark: SparkSession, landing_root: str, sources: tuple[str, ...], files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One stream of (source, ingest_date, record JSON) over landed JSON Lines folders."""
+    """One stream over landed JSON Lines folders.
+
+    A single source streams its typed rows with a ``source`` column; several
+    sources are merged as (source, ingest_date, record JSON) envelopes, since
+    their rows differ in shape.
+    """
     streams = []
     for source in sources:
         folder = f"{landing_root.rstrip('/')}/source={source}"
@@ -50,6 +55,8 @@ def landed_stream(
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         rows = reader.json(folder)
+        if len(sources) == 1:
+            return rows.withColumn("source", F.lit(source))
         record = F.to_json(F.struct(*[c for c in rows.columns if c != DAY]))
         streams.append(rows.select(F.lit(source).alias("source"), DAY, record.alias("record")))
     out = streams[0]
@@ -82,9 +89,11 @@ def _batch_rows(batch: DataFrame, source: str) -> DataFrame:
     record_schema = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != DAY
     )
-    landed = batch.where(F.col("source") == source).select(
-        F.from_json("record", record_schema).alias("_r"), DAY
-    ).select("_r.*", DAY)
+    mine = batch.where(F.col("source") == source)
+    if "record" in batch.columns:
+        landed = mine.select(F.from_json("record", record_schema).alias("_r"), DAY).select("_r.*", DAY)
+    else:
+        landed = mine.drop("source")
     typed = drop_null_keys(conform(landed, contract), contract.required)
     keys, tie = dedup_columns(contract)
     return keep_newest(typed, keys, contract.recency, tie)
