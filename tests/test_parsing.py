@@ -1,4 +1,8 @@
-"""Text-to-type conversions on hand-made odd values."""
+"""Text-to-type conversions on hand-made odd values.
+
+Every value below is made up for the test, including the deliberately broken
+timestamps, numbers and flag words.
+"""
 
 from __future__ import annotations
 
