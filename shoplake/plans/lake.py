@@ -14,14 +14,13 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.contracts import CONTRACTS, DAY, GOLD_SCHEMA, SILVER_SCHEMAS
 from shoplake.operators.cleaning import clean
-from shoplake.operators.quality import reconcile_counts
 from shoplake.operators.metrics import product_metrics
-from shoplake.sources.storage import overwrite_days, read_days
+from shoplake.sources.storage import overwrite_days, read_days, rows_per_day
 from shoplake.sources.tables import read_bronze
 
 SOURCES = ("products", "events", "reviews")
@@ -88,17 +87,35 @@ def build_silver(
     """Rewrite the silver partitions of the given days for one source.
 
     Returns and logs, per day, the rows landed, dropped for a missing key,
-    removed as duplicates and kept (one small row per day).
+    removed as duplicates and kept. The counts are observed on the landed
+    input and on the written output within the one write, not by a second
+    pass over the landed rows.
     """
     if not days:
         return []
-    first, last = min(days), max(days)
-    frame = silver_frame(spark, bronze_root, source, first, last)
-    overwrite_days(frame, lake.silver(source), days)
-    landed = read_bronze(spark, bronze_root, source, first, last).where(F.col(DAY).isin(*days))
-    counts = [tuple(r) for r in reconcile_counts({source: landed}).orderBy(DAY).collect()]
-    for row in counts:
-        log.info("silver %s %s: landed %d, missing key %d, duplicates %d, clean %d", *row)
+    contract = CONTRACTS[source]
+    wanted = sorted(set(days))
+    landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1])
+    complete = None
+    for column in contract.required:
+        present = F.col(column).isNotNull()
+        complete = present if complete is None else complete & present
+    observation = Observation(f"landed_{source}")
+    observed = landed.observe(
+        observation,
+        *rows_per_day(wanted),
+        *[c.alias(f"n{i}") for i, c in enumerate(rows_per_day(wanted, ~complete))],
+    )
+    kept: dict[dt.date, int] = {}
+    overwrite_days(clean(observed, contract), lake.silver(source), wanted, kept)
+    metrics = observation.get
+    counts = []
+    for i, day in enumerate(wanted):
+        raw, missing = int(metrics.get(f"d{i}") or 0), int(metrics.get(f"n{i}") or 0)
+        if raw == 0:
+            continue
+        counts.append((source, day, raw, missing, raw - missing - kept[day], kept[day]))
+        log.info("silver %s %s: landed %d, missing key %d, duplicates %d, clean %d", *counts[-1])
     return counts
 
 
@@ -121,8 +138,9 @@ def build_gold(spark: SparkSession, lake: Lake, days: list[dt.date]) -> list[tup
         return []
     first, last = min(days), max(days)
     frames = [read_silver(spark, lake, s, first, last) for s in SOURCES]
-    overwrite_days(gold_frame(*frames), lake.gold, days)
-    counts = [tuple(r) for r in rows_by_ingest_date(read_gold(spark, lake, first, last)).collect()]
+    written: dict[dt.date, int] = {}
+    overwrite_days(gold_frame(*frames), lake.gold, days, written)
+    counts = sorted(written.items())
     for row in counts:
         log.info("gold %s: %d rows", *row)
     return counts

@@ -27,27 +27,41 @@ def overwrite_day(df: DataFrame, table: str, day: dt.date) -> None:
     rows.write.mode("overwrite").parquet(day_folder(table, day))
 
 
-def overwrite_days(df: DataFrame, table: str, days: list[dt.date]) -> list[dt.date]:
+def rows_per_day(days: list[dt.date], condition=None) -> list:
+    """Aggregate columns counting rows of each day (and meeting ``condition``), for ``observe``."""
+    out = []
+    for i, day in enumerate(days):
+        hit = F.col(DAY) == F.lit(day)
+        out.append(F.count_if(hit if condition is None else hit & condition).alias(f"d{i}"))
+    return out
+
+
+def overwrite_days(
+    df: DataFrame, table: str, days: list[dt.date], counts: dict[dt.date, int] | None = None
+) -> list[dt.date]:
     """Replace the given days of a table in one write; days without rows are cleared.
 
-    The days that received rows are observed during the write itself, so the
-    result is computed once. Returns the days that were written with rows.
+    Rows per day are observed during the write itself, so the result is
+    computed once. Returns the days that were written with rows; when a
+    ``counts`` dict is given it receives the rows written per day.
     """
     spark = df.sparkSession
     wanted = sorted(set(days))
     if not wanted:
         return []
-    observation = Observation("days_written")
-    observed = df.where(F.col(DAY).isin(*wanted)).observe(
-        observation, F.collect_set(F.col(DAY)).alias("days")
-    )
+    observation = Observation("rows_written")
+    observed = df.where(F.col(DAY).isin(*wanted)).observe(observation, *rows_per_day(wanted))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
         .parquet(table)
     )
-    written = sorted(observation.get.get("days") or [])
+    metrics = observation.get
+    per_day = {day: int(metrics.get(f"d{i}") or 0) for i, day in enumerate(wanted)}
+    if counts is not None:
+        counts.update(per_day)
+    written = [day for day in wanted if per_day[day] > 0]
     for day in wanted:
         if day not in written:
             empty = spark.createDataFrame([], df.drop(DAY).schema)

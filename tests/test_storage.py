@@ -136,3 +136,15 @@ def test_current_products_resume_after_a_stop(spark, sf0001):
     once = current.merge_days(spark, products, new_workspace(spark, "current-once"))
     assert _same(resumed, once) and _same(again, once)
     assert current.merged_versions(spark, folder) == days
+
+
+def test_silver_build_reports_the_reconciled_counts(spark, sf0001):
+    from shoplake.plans.lake import build_silver
+    from shoplake.operators.quality import reconcile_counts
+    from shoplake.sources.tables import read_bronze
+
+    lake = Lake(new_workspace(spark, "counts-test"))
+    days = landed_days(spark, sf0001, sources=("reviews",))
+    got = build_silver(spark, sf0001, lake, "reviews", days)
+    want = [tuple(r) for r in reconcile_counts({"reviews": read_bronze(spark, sf0001, "reviews")}).orderBy("ingest_date").collect()]
+    assert got == want
