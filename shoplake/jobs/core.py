@@ -122,15 +122,18 @@ def publish_product_metrics(spark: SparkSession, root: str, day: str | None = No
     return rows_by_ingest_date(serving.read_serving(spark, lake.serving))
 
 
-def refresh_day(spark: SparkSession, root: str, lake: Lake, day: dt.date) -> DataFrame:
+def refresh_day(
+    spark: SparkSession, root: str, lake: Lake, day: dt.date, fmt: str = "parquet"
+) -> DataFrame:
     """One arrival day from landed rows to the serving table; returns its rows per date.
 
-    Steps run in order and the first failure stops the run, so publishing
-    never sees a partial day. Every step rewrites only day ``day``, so running
-    again after a stop yields the same tables.
+    ``root`` holds the landed rows as Parquet tables or, with ``fmt="jsonl"``,
+    as JSON Lines landing folders. Steps run in order and the first failure
+    stops the run, so publishing never sees a partial day. Every step rewrites
+    only day ``day``, so running again after a stop yields the same tables.
     """
     spark = prepare(spark)
-    run_days(spark, root, lake, [day])
+    run_days(spark, root, lake, [day], fmt)
     serving.publish_replace(read_gold(spark, lake, day, day), lake.serving)
     return rows_by_ingest_date(serving.read_serving(spark, lake.serving))
 

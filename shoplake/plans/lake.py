@@ -52,10 +52,11 @@ def silver_frame(
     source: str,
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Silver rows computed from the landed table, without writing them."""
+    """Silver rows computed from the landed rows, without writing them."""
     contract = CONTRACTS[source]
-    return clean(read_bronze(spark, bronze_root, source, first_day, last_day), contract)
+    return clean(read_bronze(spark, bronze_root, source, first_day, last_day, fmt), contract)
 
 
 def gold_frame(products: DataFrame, events: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -68,13 +69,14 @@ def landed_days(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
     sources: tuple[str, ...] = SOURCES,
+    fmt: str = "parquet",
 ) -> list[dt.date]:
     """Arrival days with landed rows in any source.
 
     The result has one value per day of data, so it is small metadata; only
     the day column is read, and Parquet statistics keep that scan cheap.
     """
-    frames = [read_bronze(spark, bronze_root, s, first_day, last_day).select(DAY) for s in sources]
+    frames = [read_bronze(spark, bronze_root, s, first_day, last_day, fmt).select(DAY) for s in sources]
     union = frames[0]
     for frame in frames[1:]:
         union = union.union(frame)
@@ -82,7 +84,7 @@ def landed_days(
 
 
 def build_silver(
-    spark: SparkSession, bronze_root: str, lake: Lake, source: str, days: list[dt.date]
+    spark: SparkSession, bronze_root: str, lake: Lake, source: str, days: list[dt.date], fmt: str = "parquet"
 ) -> list[tuple]:
     """Rewrite the silver partitions of the given days for one source.
 
@@ -95,7 +97,7 @@ def build_silver(
         return []
     contract = CONTRACTS[source]
     wanted = sorted(set(days))
-    landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1])
+    landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1], fmt)
     complete = None
     for column in contract.required:
         present = F.col(column).isNotNull()
@@ -155,7 +157,9 @@ def read_gold(
     return read_days(spark, lake.gold, GOLD_SCHEMA, first_day, last_day)
 
 
-def run_days(spark: SparkSession, bronze_root: str, lake: Lake, days: list[dt.date]) -> None:
+def run_days(
+    spark: SparkSession, bronze_root: str, lake: Lake, days: list[dt.date], fmt: str = "parquet"
+) -> None:
     """Silver for every source, then gold, for the given days.
 
     The three silver tables are independent, so their jobs are submitted
@@ -163,7 +167,7 @@ def run_days(spark: SparkSession, bronze_root: str, lake: Lake, days: list[dt.da
     succeeded, and the first failure is raised before anything downstream runs.
     """
     with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
-        pending = [pool.submit(build_silver, spark, bronze_root, lake, s, days) for s in SOURCES]
+        pending = [pool.submit(build_silver, spark, bronze_root, lake, s, days, fmt) for s in SOURCES]
         for job in pending:
             job.result()
     build_gold(spark, lake, days)

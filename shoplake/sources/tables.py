@@ -31,10 +31,23 @@ def read_bronze(
     source: str,
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """One landed source, optionally restricted to an inclusive range of arrival days."""
+    """One landed source, optionally restricted to an inclusive range of arrival days.
+
+    ``fmt="parquet"`` reads the table ``<root>/bronze_<source>.parquet``;
+    ``fmt="jsonl"`` reads the JSON Lines landing folders
+    ``<root>/source=<source>/ingest_date=<day>/``, where the day filter prunes
+    whole folders before any file is opened.
+    """
     contract = CONTRACTS[source]
-    df = spark.read.schema(contract.bronze_schema).parquet(table_path(root, contract.bronze_table))
+    if fmt == "jsonl":
+        folder = f"{root.rstrip('/')}/source={source}"
+        df = spark.read.schema(contract.bronze_schema).option("basePath", folder).json(folder)
+    elif fmt == "parquet":
+        df = spark.read.schema(contract.bronze_schema).parquet(table_path(root, contract.bronze_table))
+    else:
+        raise ValueError(f"unknown landed format: {fmt}")
     return restrict_days(df, first_day, last_day)
 
 

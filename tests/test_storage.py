@@ -148,3 +148,19 @@ def test_silver_build_reports_the_reconciled_counts(spark, sf0001):
     got = build_silver(spark, sf0001, lake, "reviews", days)
     want = [tuple(r) for r in reconcile_counts({"reviews": read_bronze(spark, sf0001, "reviews")}).orderBy("ingest_date").collect()]
     assert got == want
+
+
+def test_refresh_from_json_lines_equals_refresh_from_tables(spark, sf0001):
+    from shoplake.contracts import CONTRACTS
+    from shoplake.operators import landing
+    from shoplake.sources.tables import read_bronze
+
+    landing_root = f"{new_workspace(spark, 'jsonl-refresh')}/landing"
+    landing.land_jsonl(spark, {s: read_bronze(spark, sf0001, s) for s in CONTRACTS}, landing_root)
+    day = landed_days(spark, sf0001)[-1]
+    assert landed_days(spark, landing_root, fmt="jsonl")[-1] == day
+    from_tables, from_lines = Lake(new_workspace(spark, "t")), Lake(new_workspace(spark, "l"))
+    core.refresh_day(spark, sf0001, from_tables, day)
+    core.refresh_day(spark, landing_root, from_lines, day, fmt="jsonl")
+    assert _same(read_gold(spark, from_tables), read_gold(spark, from_lines))
+    assert _same(serving.read_serving(spark, from_tables.serving), serving.read_serving(spark, from_lines.serving))
