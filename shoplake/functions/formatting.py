@@ -35,3 +35,22 @@ def format_timestamp(ts: Column) -> Column:
 def compose_text(*parts: Column, separator: str = " ") -> Column:
     """Non-NULL parts joined by a separator."""
     return F.concat_ws(separator, *parts)
+
+
+def lookup_value(key: Column, mapping: dict) -> Column:
+    """The mapped value of a key from a small fixed dictionary; NULL for keys it lacks."""
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.lit(v)]
+    return F.try_element_at(F.create_map(*pairs), key)
+
+
+def stock_level(quantity: Column) -> Column:
+    """A stock quantity truncated to a whole number and floored at zero; NULL stays NULL."""
+    whole = quantity.try_cast("int")
+    return F.when(whole.isNotNull(), F.greatest(F.lit(0), whole))
+
+
+def in_stock(quantity: Column) -> Column:
+    """Whether a stock quantity is above zero."""
+    return stock_level(quantity) > 0

@@ -59,3 +59,18 @@ def test_latest_view(spark, sf0001):
     newest = spark.sql("SELECT max(ingest_date) FROM v_product_metrics_latest").first()[0]
     assert spark.sql("SELECT count(DISTINCT ingest_date) FROM v_product_metrics_latest").first()[0] == 1
     assert newest == core.gold(spark, sf0001).agg(F.max("ingest_date")).first()[0]
+
+
+def test_lookup_and_stock_helpers(spark):
+    from shoplake.functions.formatting import in_stock, lookup_value, stock_level
+
+    # Made-up mapping and quantities.
+    df = spark.createDataFrame([("Home", 12.7), ("Toys", -3.0), ("Unknown", 0.4), (None, None)], "c string, q double")
+    rows = df.select(
+        lookup_value(F.col("c"), {"Home": 31.0, "Toys": 18.0}).alias("v"),
+        stock_level(F.col("q")).alias("s"),
+        in_stock(F.col("q")).alias("a"),
+    ).collect()
+    assert [r.v for r in rows] == [31.0, 18.0, None, None]
+    assert [r.s for r in rows] == [12, 0, 0, None]
+    assert [r.a for r in rows] == [True, False, False, None]
