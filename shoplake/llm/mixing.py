@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.texts import checkpointed, word_count
+from shoplake.llm.texts import broadcast_if_few, checkpointed, word_count
 
 #: Documents that meet in one bundle.
 BUNDLE = 1000
@@ -107,7 +107,7 @@ def mix_sources(
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     bundles = F.ceil(F.col("docs") / BUNDLE)
     rows = (
-        sized.join(F.broadcast(targets) if _few(targets) else targets, F.col("source").eqNullSafe(F.col("named")))
+        sized.join(broadcast_if_few(targets), F.col("source").eqNullSafe(F.col("named")))
         .select(
             "doc_id",
             "source",
@@ -152,8 +152,3 @@ def mix_sources(
     return settled.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies")
     )
-
-
-def _few(rows: DataFrame, most: int = 10_000) -> bool:
-    """Whether the rows are few enough to send to every task."""
-    return rows.limit(most + 1).count() <= most
