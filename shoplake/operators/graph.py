@@ -8,6 +8,8 @@ current iteration and plans stay small however many iterations run.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +40,21 @@ def view_transitions(events: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 300,
-    check_every: int = 5,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, check_every: int = 5
 ) -> DataFrame:
     """PageRank of a weighted directed graph; ranks sum to 1.
 
     Transitions follow edge weights, the rank of nodes without out-edges is
     spread evenly over all nodes, and teleporting is uniform. Iterates until
-    the largest change of any rank falls below ``tolerance``.
+    no rank changes by more than ``tolerance`` of itself, which the damping
+    brings about for any graph. A graph without edges has no ranks.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     n = nodes.count()
+    if not n:
+        return nodes.select(F.col("node").alias(PRODUCT), F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = (
         edges.join(out_weight, "src")
@@ -61,7 +65,7 @@ def pagerank(
     ranks = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint()
-    for iteration in range(1, max_iterations + 1):
+    for iteration in count(1):
         # Rank held by nodes without out-edges, as a scalar subquery.
         dangling = ranks.where(~F.col("_has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         incoming = transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
@@ -82,8 +86,8 @@ def pagerank(
         )
         ranks = updated.select("node", "_has_out", "rank")
         if iteration % check_every == 0:
-            change = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            if change is None or change < tolerance:
+            change = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+            if change < tolerance:
                 break
     return ranks.select(F.col("node").alias(PRODUCT), "rank")
 
@@ -93,35 +97,56 @@ def product_pagerank(events: DataFrame) -> DataFrame:
     return pagerank(view_transitions(events))
 
 
-def co_view_components(events: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of products linked by a shared viewer on the same day.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node of an undirected graph.
 
-    Works on the bipartite graph of products and (user, day) visits, so no
-    product pairs are ever listed: labels (the smallest product id reached)
-    flow product -> visit -> product until no label changes.
+    Takes ``src`` and ``dst`` and returns ``node`` and ``component`` for every node on an
+    edge. Each round first hangs all larger neighbours of a node on its smallest
+    one, then a node's smaller neighbours likewise, so paths shorten by halves and
+    the rounds grow with the logarithm of the longest. It ends when every node hangs
+    on the smallest of its component.
     """
-    checkpoint_root(events.sparkSession)
+    checkpoint_root(edges.sparkSession)
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    # Each edge from its larger to its smaller end.
     links = (
-        events.where(is_event("view") & F.col(USER).isNotNull() & F.col(PRODUCT).isNotNull())
-        .select(DAY, USER, PRODUCT)
+        edges.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
         .checkpoint()
     )
-    labels = links.select(PRODUCT).distinct().select(PRODUCT, F.col(PRODUCT).alias("component")).checkpoint()
-    for _ in range(max_iterations):
-        visit_labels = links.join(labels, PRODUCT).groupBy(DAY, USER).agg(
-            F.min("component").alias("_visit")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+        large = both.join(lowest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(lowest, "src").where("dst <> low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        links = small.unionByName(lowest.withColumnRenamed("low", "dst")).distinct().checkpoint()
+        now = tuple(
+            links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         )
-        reached = links.join(visit_labels, [DAY, USER]).groupBy(PRODUCT).agg(
-            F.min("_visit").alias("_reached")
-        )
-        updated = labels.join(reached, PRODUCT, "left").select(
-            PRODUCT,
-            F.least(F.col("component"), F.coalesce(F.col("_reached"), F.col("component"))).alias("component"),
-            F.col("component").alias("_old"),
-        ).checkpoint()
-        labels = updated.select(PRODUCT, "component")
-        if updated.where(F.col("component") != F.col("_old")).limit(1).count() == 0:
+        if now == state:
             break
+        state = now
+    return nodes.join(links.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
+    )
+
+
+def co_view_components(events: DataFrame) -> DataFrame:
+    """Connected components of products linked by a shared viewer on the same day.
+
+    Each product of a visit (a user's day) is linked to the visit's smallest
+    product, which joins the same products as linking all pairs would.
+    """
+    seen = (
+        events.where(is_event("view") & F.col(USER).isNotNull() & F.col(PRODUCT).isNotNull())
+        .select(DAY, USER, PRODUCT)
+        .distinct()
+    )
+    lowest = seen.groupBy(DAY, USER).agg(F.min(PRODUCT).alias("_low"))
+    links = seen.join(lowest, [DAY, USER]).select(F.col(PRODUCT).alias("src"), F.col("_low").alias("dst")).distinct()
+    labels = connected_components(links).withColumnRenamed("node", PRODUCT).checkpoint()
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "component").select(PRODUCT, "component", "component_size")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import regex
 
+from shoplake.operators import graph
 from shoplake.jobs import analytics
 from shoplake.jobs.core import silver
 
@@ -151,3 +152,14 @@ def test_near_duplicate_reviews_precision_and_recall(spark, sf001):
     strong = [(a, b) for a, b in itertools.combinations(sorted(counts), 2) if jaccard(a, b) >= 0.9]
     if strong:
         assert sum(pair in got for pair in strong) >= 0.95 * len(strong)
+
+
+def test_components_of_long_chains_and_loops(spark):
+    chain = [(f"p{i:03}", f"p{i + 1:03}") for i in range(130)]
+    edges = spark.createDataFrame([*chain, ("x", "x"), ("z", "y"), ("y", "w")], "src string, dst string")
+    found = {r["node"]: r["component"] for r in graph.connected_components(edges).collect()}
+    assert found == {f"p{i:03}": "p000" for i in range(131)} | {"x": "x", "w": "w", "y": "w", "z": "w"}
+
+
+def test_ranks_of_a_graph_without_edges(spark):
+    assert graph.pagerank(spark.createDataFrame([], "src string, dst string, weight double")).count() == 0
