@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import mixing, secrets, substrings, subwords
+from shoplake.llm import (
+    boilerplate,
+    mixing,
+    near_copies,
+    neighbours,
+    pages,
+    quality,
+    secrets,
+    substrings,
+    subwords,
+    toxicity,
+)
 from shoplake.session import prepare
 from shoplake.sources.tables import read_table
 
@@ -56,3 +67,37 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a training mix takes so that sources meet their target weights."""
     return mixing.mix_sources(read_table(prepare(spark), root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings with the highest inner products for every twentieth embedding."""
+    return neighbours.top_matches(read_table(prepare(spark), root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies of every document, and whether it represents the class."""
+    return near_copies.near_copy_classes(read_table(prepare(spark), root, "documents"))
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored web page and its length."""
+    return pages.extract_text(read_table(prepare(spark), root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def boilerplate_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without lines that ten sources or more share, and how many lines went."""
+    cleaned = boilerplate.remove_boilerplate(read_table(prepare(spark), root, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of words, symbols and repeats of every document, and whether the quality rules keep it."""
+    return quality.rate_documents(read_table(prepare(spark), root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, from a classifier trained on the labelled ones."""
+    documents, labels = (read_table(prepare(spark), root, name) for name in ("documents", "labels"))
+    return toxicity.score_documents(documents, labels).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic"
+    )

@@ -79,7 +79,7 @@ class _Powers:
         return cls.up, cls.down
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes of values[start:end], for all spans at once."""
     up, down = _Powers.reach(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
@@ -100,11 +100,11 @@ def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     edges = bounds[(bounds > 0) & (bounds < len(raw))]
     begins[edges], stops[edges - 1] = inside[edges], inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = _span_hashes(raw.astype(np.uint64) + np.uint64(1), starts, ends)
+    hashes = span_hashes(raw.astype(np.uint64) + np.uint64(1), starts, ends)
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash for the ``length`` words that begin at each place; places too near the end are left out."""
     starts = np.arange(max(0, len(words) - length + 1))
-    return _span_hashes(words, starts, starts + length)
+    return span_hashes(words, starts, starts + length)

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
-from shoplake.llm.texts import checkpointed, id_and, slices, word_hashes
+from shoplake.llm.texts import checkpointed, slices, word_hashes
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
@@ -175,7 +176,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 16_000) -> tuple[
     rows = sorted({r["words"]: r for r in sorted(rows, key=lambda r: (str(r["lang"]), r["label"]))}.values(), key=lambda r: zlib.crc32(r["words"]))
     texts = [np.frombuffer(r["words"], np.uint32).astype(np.uint64) for r in rows]
     toxic = np.array([r["label"] for r in rows], float)
-    langs = np.array([str(r["lang"]) if r["lang"] is not None else "" for r in rows])
+    langs = np.array([r["lang"] or "" for r in rows], object)
     model = ConvolutionalClassifier()
     cut = len(rows) // 5
     if len(rows) - cut == 0 or not 0 < toxic[cut:].mean() < 1:
@@ -185,6 +186,27 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 16_000) -> tuple[
     return model, {lang: threshold(scores[langs[:cut] == lang], toxic[:cut][langs[:cut] == lang]) for lang in set(langs)}
 
 
+def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All given columns, with ``_score`` and ``_toxic``."""
+    model, thresholds = train(docs, labels)
+    shared = docs.sparkSession.sparkContext.broadcast((model, thresholds))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier, cuts = shared.value
+        for batch in batches:
+            for part in slices(batch, "_words", most=1_000_000):
+                hashes, sizes = word_hashes(part.column("_words"))
+                scores = classifier.scores(hashes.astype(np.uint32).astype(np.uint64), sizes)
+                least = np.array([cuts.get(lang or "", 0.5) for lang in part.column("_lang").to_pylist()])
+                given = part.columns[:-2]
+                yield pa.RecordBatch.from_arrays(
+                    [*given, pa.array(scores), pa.array(scores >= least)], names=[*part.schema.names[:-2], "_score", "_toxic"]
+                )
+
+    schema = StructType([*docs.schema, StructField("_score", DoubleType()), StructField("_toxic", BooleanType())])
+    return docs.select("*", F.col("lang").alias("_lang"), plain_words().alias("_words")).mapInArrow(score, schema)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A toxicity score for every whole text, and whether it passes its language's threshold.
 
@@ -194,20 +216,11 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels tell); one row for each given row. Scores depend on the text alone. A null
     text counts as empty. Without labels of both kinds, scores are alike and low.
     """
-    model, thresholds = train(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast((model, thresholds))
+    return _scored(docs.select("doc_id", "text", "lang"), labels).select(
+        "doc_id", held_out().alias("held_out"), F.col("_score").alias("score"), F.col("_toxic").alias("toxic")
+    )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classifier, cuts = shared.value
-        for batch in batches:
-            for part in slices(batch, most=1_000_000):
-                hashes, sizes = word_hashes(part.column("text"))
-                scores = classifier.scores(hashes.astype(np.uint32).astype(np.uint64), sizes)
-                least = np.array([cuts.get(lang or "", 0.5) for lang in part.column("lang").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(scores), pa.array(scores >= least)],
-                    names=["doc_id", "held_out", "score", "toxic"],
-                )
 
-    texts = docs.select("doc_id", "lang", held_out().alias("held_out"), plain_words().alias("text"))
-    return texts.mapInArrow(score, id_and(docs, "held_out boolean, score double, toxic boolean"))
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that don't pass their language's threshold."""
+    return _scored(docs, labels).where("not _toxic").drop("_score", "_toxic")
