@@ -121,7 +121,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
         .agg(F.min("doc_id").alias("doc_id"))
         .select("doc_id", F.lit(True).alias("first"))
     )
-    spread = texts.repartition("doc_id")  # one shuffle of the texts, which all levels read again
+    # With the same filter before each join, the texts are shuffled once and read again by all levels.
+    spread = texts.where("doc_id is not null")
     hit_schema = id_and(docs, "at int, settled boolean, key long")
 
     def level(known: DataFrame, length: int, before: int | None) -> DataFrame:
@@ -181,5 +182,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
             )
 
     whole = spread.join(found, "doc_id", "left").join(firsts, "doc_id", "left")
-    whole = whole.select("doc_id", "text", "at", (F.col("first").isNotNull() | F.col("doc_id").isNull()).alias("first"))
-    return whole.mapInArrow(cut, id_and(docs, "n_words long, n_removed long, kept string"))
+    whole = whole.select("doc_id", "text", "at", F.col("first").isNotNull().alias("first"))
+    nameless = texts.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<int>").alias("at"), F.lit(True).alias("first"))
+    return whole.unionByName(nameless).mapInArrow(cut, id_and(docs, "n_words long, n_removed long, kept string"))
