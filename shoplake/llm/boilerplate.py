@@ -59,9 +59,11 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 10) -> DataFrame:
     near = wide.where("not sure").select("a", "b")
     exact = (
         lines.where("source is not null")
+        .select("a", "b", "source")
+        .distinct()  # before the join, so that a line has no more rows there than sites
         .join(near, ["a", "b"])
         .groupBy("a", "b")
-        .agg(F.count_distinct("source").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= least_sites)
         .select("a", "b")
     )
