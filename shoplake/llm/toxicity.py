@@ -74,7 +74,7 @@ class ConvolutionalClassifier:
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 64, rate: float = 0.05, seed: int = 1):
         """Starts the embeddings from how each word leans, then trains all layers by AdaGrad."""
         rng = np.random.default_rng(seed)
-        self.table[:-1, 1:] = rng.normal(0, 0.05, (self.buckets, self.table.shape[1] - 1))
+        self.table[:-1, 1:] = 0.05 * rng.standard_normal((self.buckets, self.table.shape[1] - 1), np.float32)
         self._lean(texts, labels)
         squares = {"table": np.full(self.buckets + 1, 0.01, np.float32)}
         squares |= {i: np.full_like(f, 0.01) for i, f in enumerate(self.filters)}
@@ -174,7 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 16_000) -> tuple[
     )
     # Copies of one text would count many times, and could stand on both sides of the calibration.
     rows = sorted({r["words"]: r for r in sorted(rows, key=lambda r: (str(r["lang"]), r["label"]))}.values(), key=lambda r: zlib.crc32(r["words"]))
-    texts = [np.frombuffer(r["words"], np.uint32).astype(np.uint64) for r in rows]
+    texts = [np.frombuffer(r["words"], np.uint32) for r in rows]
     toxic = np.array([r["label"] for r in rows], float)
     langs = np.array([r["lang"] or "" for r in rows], object)
     model = ConvolutionalClassifier()
@@ -196,7 +196,7 @@ def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "_words", most=1_000_000):
                 hashes, sizes = word_hashes(part.column("_words"))
-                scores = classifier.scores(hashes.astype(np.uint32).astype(np.uint64), sizes)
+                scores = classifier.scores(hashes.astype(np.uint32), sizes)
                 least = np.array([cuts.get(lang or "", 0.5) for lang in part.column("_lang").to_pylist()])
                 given = part.columns[:-2]
                 yield pa.RecordBatch.from_arrays(
