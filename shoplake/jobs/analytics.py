@@ -327,14 +327,20 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.schema_drift_report(_bronze(spark, root)["events"])
 
 
-def profile_table(spark: SparkSession, root: str) -> DataFrame:
-    """Column profile of the cleaned events table."""
-    return quality.profile_table(_events(spark, root))
+def _cleaned(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A cleaned table by name: products, events, reviews or gold."""
+    return gold(spark, root) if table == "gold" else silver(spark, root, table)
 
 
-def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """First rows of the cleaned events in (ingest_date, event_id) order."""
-    return quality.preview_rows(_events(spark, root), ["ingest_date", "event_id"], n)
+def profile_table(spark: SparkSession, root: str, table: str = "events") -> DataFrame:
+    """Column profile of a cleaned table: products, events, reviews or gold."""
+    return quality.profile_table(_cleaned(spark, root, table))
+
+
+def preview_rows(spark: SparkSession, root: str, n: int = 10, table: str = "events") -> DataFrame:
+    """First rows of a cleaned table by day and key: products, events, reviews or gold."""
+    key = {"events": "event_id", "reviews": "review_id"}.get(table, "product_id")
+    return quality.preview_rows(_cleaned(spark, root, table), ["ingest_date", key], n)
 
 
 def partition_inventory(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:

@@ -32,33 +32,23 @@ from shoplake.sources.storage import overwrite_day
 from shoplake.sources.tables import as_date
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def silver(spark: SparkSession, root: str, source: str) -> DataFrame:
+def silver(spark: SparkSession, root: str | Lake, source: str) -> DataFrame:
     """Silver rows of one source over every day.
 
-    When ``root`` is a lake that already holds the written silver table, that
-    table is read; otherwise the rows are cleaned from the landed table in
-    ``root`` without writing.
+    A folder name means the landed tables in it, whose rows are cleaned without
+    writing; a ``Lake`` means the silver table that earlier runs wrote there.
     """
     prepare(spark)
-    lake = Lake(root)
-    if path_exists(spark, lake.silver(source)):
-        return read_silver(spark, lake, source)
+    if isinstance(root, Lake):
+        return read_silver(spark, root, source)
     return silver_frame(spark, root, source)
 
 
-def gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold rows over every day: the written gold table of a lake, or computed from ``root``."""
+def gold(spark: SparkSession, root: str | Lake) -> DataFrame:
+    """Gold rows over every day: computed from landed tables, or as written to a ``Lake``."""
     prepare(spark)
-    lake = Lake(root)
-    if path_exists(spark, lake.gold):
-        return read_gold(spark, lake)
+    if isinstance(root, Lake):
+        return read_gold(spark, root)
     return gold_frame(*(silver(spark, root, s) for s in SOURCES))
 
 

@@ -61,7 +61,7 @@ def price_band_check(
         .when((price < F.lit(low) * base) | (price > F.lit(high) * base), "out_of_band")
     )
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        DAY, PRODUCT, "category", "price", "base_price", "reason", (price / base).alias("ratio")
+        DAY, PRODUCT, "category", "price", "base_price", "reason", F.try_divide(price, base).alias("ratio")
     )
 
 
@@ -167,7 +167,7 @@ def inventory_change_log(products: DataFrame) -> DataFrame:
         "prev_date",
         "prev_inventory",
         "inventory",
-        (inv - prev).alias("delta"),
+        F.try_subtract(inv, prev).alias("delta"),
         F.coalesce((prev > 0) & (inv <= 0), F.lit(False)).alias("went_out_of_stock"),
     )
 

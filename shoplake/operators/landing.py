@@ -1,49 +1,35 @@
 """Landed JSON Lines: strict parsing, corrupt-record handling, schema discovery and landing.
 
-Whether a line is exactly one complete JSON object is decided by a small
-vectorised Python helper (Spark's own JSON functions accept trailing text after
-the first object). Everything else, reading fields by the declared schema and
-walking nested objects, runs on Spark's JSON and VARIANT functions.
+Spark's JSON functions accept trailing text after the first object, so lines are
+first checked to be one complete object each. Reading fields by the declared schema
+and walking nested objects run on Spark's JSON and VARIANT functions too.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.contracts import CONTRACTS, DAY
 
-# Task-side helpers of this module travel with the task instead of being imported there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ID_FIELDS = {"events": "event_id", "reviews": "review_id", "products": "product_id"}
 
 
-def _reject_constant(name: str) -> float:
-    raise ValueError(f"not JSON: {name}")
-
-
-def _object_flags(values: pd.Series) -> pd.Series:
-    """True where the text is exactly one JSON object, blanks around it allowed."""
-
-    def check(text: object) -> bool:
-        if not isinstance(text, str):
-            return False
-        try:
-            return isinstance(json.loads(text, parse_constant=_reject_constant), dict)
-        except (ValueError, RecursionError):
-            return False
-
-    return values.map(check).astype(bool)
+def is_json_object(value: str | Column) -> Column:
+    """Whether a text is exactly one JSON object, blanks around it allowed.
 
-
-is_json_object = F.pandas_udf(_object_flags, T.BooleanType())
+    The text is read as the first of two array elements. It only leaves the known
+    second one in its place if nothing is missing from it or trails behind it.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    marked = F.from_json(
+        F.concat(F.lit("["), value, F.lit(',{"~end":7}]')),
+        "array<struct<`~end`:int>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    whole = (F.size(marked) == 2) & (F.get(marked, F.lit(1))["~end"] == 7) & value.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(whole, F.lit(False))
 
 
 def json_record_schema(source: str) -> T.StructType:
@@ -105,20 +91,21 @@ def _members(obj: Column) -> Column:
     return F.explode(obj.try_cast("map<string,variant>"))
 
 
-def discover_schema(lines: DataFrame, max_depth: int = 32) -> DataFrame:
+def discover_schema(lines: DataFrame) -> DataFrame:
     """Every field path seen in valid JSON-object lines, with line counts, JSON types and first day.
 
     Nested objects are walked one level per pass; passes stop as soon as a
     level holds no objects.
     """
-    # try_parse_json: a valid object Spark's parser still refuses (a repeated
-    # key, say) must not fail the whole job.
+    # Of a repeated key the last value counts, as in the declared schemas.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # try_parse_json: a valid object Spark's parser still refuses must not fail the whole job.
     valid = lines.where(is_json_object(F.col("value"))).select(
         "source", DAY, F.try_parse_json("value").alias("_v")
     )
     level = valid.select("source", DAY, _members(F.col("_v")).alias("path", "_x"))
     levels = []
-    for _ in range(max_depth):
+    while True:
         typed = level.withColumn("_type", json_type(F.col("_x")))
         levels.append(typed.select("source", DAY, "path", "_type"))
         nested = typed.where(F.col("_type") == "object")
@@ -158,22 +145,21 @@ def land_jsonl(
     """
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    written = []
-    for source, df in frames.items():
-        folder = f"{target.rstrip('/')}/source={source}"
-        days = [r[0] for r in df.select(DAY).distinct().collect()]
-        path = jvm.org.apache.hadoop.fs.Path(folder)
+    folders = {source: f"{target.rstrip('/')}/source={source}" for source in frames}
+    refused = []
+    for source, df in () if overwrite else frames.items():  # all are checked before any is written
+        path = jvm.org.apache.hadoop.fs.Path(folders[source])
         fs = path.getFileSystem(hadoop_conf)
-        existing = [d for d in days if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{DAY}={d}"))]
-        if existing and not overwrite:
-            raise FileExistsError(
-                f"{source}: days already landed: {', '.join(str(d) for d in sorted(existing))}"
-            )
+        for day in sorted(r[0] for r in df.select(DAY).distinct().collect()):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folders[source]}/{DAY}={day}")):
+                refused.append(f"{source} {day}")
+    if refused:
+        raise FileExistsError(f"already landed: {', '.join(refused)}")
+    for source, df in frames.items():
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
-            .json(folder)
+            .json(folders[source])
         )
-        written.append(folder)
-    return written
+    return list(folders.values())

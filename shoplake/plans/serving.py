@@ -34,7 +34,8 @@ def clustered(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def write_clustered(df: DataFrame, table: str, partitions: int | None = None) -> None:
     """Replace a table's whole contents, partitioned by date and ordered by product."""
-    clustered(df, partitions).write.mode("overwrite").partitionBy(DAY).parquet(table)
+    writer = clustered(df, partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(DAY).parquet(table)
 
 
 def publish_replace(gold_day: DataFrame, table: str) -> None:

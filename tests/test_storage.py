@@ -120,7 +120,7 @@ def test_jobs_read_a_written_lake_like_the_landed_tables(spark, sf0001):
     run_days(spark, sf0001, lake, landed_days(spark, sf0001))
     for job in (analytics.conversion_funnel, analytics.category_daily_metrics, analytics.daily_kpis):
         # Sums of doubles depend on the order rows meet in, so doubles compare at 1e-6.
-        assert _same(_rounded(job(spark, lake.root)), _rounded(job(spark, sf0001)))
+        assert _same(_rounded(job(spark, lake)), _rounded(job(spark, sf0001)))
 
 
 def test_current_products_resume_after_a_stop(spark, sf0001):
