@@ -36,33 +36,42 @@ def best_in_block(
     """The k best (query, candidate, score) of each query, ties to the smaller id; whole numbers as vectors."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    norm_q, norm_c = (queries * queries).sum(1), (vectors * vectors).sum(1)
     statistics = [(segment_statistics(queries, n), segment_statistics(vectors, n)) for n in levels]
-    slack = 1e-9 * (np.sqrt(norm_q) * np.sqrt(norm_c.max(initial=0)) + 1)
+    longest = np.sqrt((vectors * vectors).sum(1).max(initial=0))
+    slack = 1e-9 * (np.sqrt((queries * queries).sum(1)) * longest + 1)  # for rounding
     exact_q, exact_c = queries.astype(np.int64), vectors.astype(np.int64)
     found: list[list[np.ndarray]] = [[], [], []]
 
     def scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
         return np.einsum("ij,ij->i", exact_q[q], exact_c[c])
 
+    # Doubles hold whole numbers exactly up to 2^53, and multiply much faster.
+    small = np.sqrt((queries * queries).sum(1).max(initial=0)) * longest < 2**53
+    lowest = -np.inf if small else np.iinfo(np.int64).min
+
+    def product(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+        return queries[q] @ vectors[c].T if small else exact_q[q] @ exact_c[c].T
+
     for first in range(0, len(queries), AT_ONCE):
         rows = np.arange(first, min(first + AT_ONCE, len(queries)))
-        coarse_q, coarse_c = statistics[0]
-        bound = coarse_q[rows] @ coarse_c.T  # (|q|² + |c|² - least distance²) / 2
-        bound[query_ids[rows][:, None] == ids] = -np.inf
+        open_pairs = query_ids[rows][:, None] != ids
         least = np.full(len(rows), -np.inf)
-        if len(ids) > k:  # exact scores of the most promising give a score that the k best reach
-            likely = np.argpartition(-bound, k, axis=1)[:, : k + 1]
-            known = scores(np.repeat(rows, k + 1), likely.ravel()).reshape(likely.shape).astype(float)
-            known[np.take_along_axis(bound, likely, 1) == -np.inf] = -np.inf
-            least = np.sort(known, axis=1)[:, 1]
-        least = least - slack[rows]
-        q, c = np.nonzero((bound >= least[:, None]) & (bound > -np.inf))
-        for fine_q, fine_c in statistics[1:]:
-            gap = fine_q[rows[q]] - fine_c[c]
-            near = (norm_q[rows[q]] + norm_c[c] - np.einsum("ij,ij->i", gap, gap)) / 2 >= least[q]
-            q, c = q[near], c[near]
-        score = scores(rows[q], c)
+        for given, held in statistics:
+            bound = given[rows] @ held.T  # (|q|² + |c|² - least distance²) / 2
+            open_pairs &= bound >= least[:, None]
+            if len(ids) > k:  # exact scores of the most promising give a score that the k best reach
+                bound[~open_pairs] = -np.inf
+                likely = np.argpartition(bound, -k, axis=1)[:, -k:]
+                known = scores(np.repeat(rows, k), likely.ravel()).reshape(likely.shape).astype(float)
+                known[np.take_along_axis(bound, likely, 1) == -np.inf] = -np.inf
+                least = np.maximum(least, known.min(axis=1) - slack[rows])
+        open_pairs &= bound >= least[:, None]
+        left = np.flatnonzero(open_pairs.any(axis=0))
+        exact = product(rows, left)
+        exact[~open_pairs[:, left]] = lowest
+        least = np.partition(exact, -k, axis=1)[:, -k:].min(axis=1) if len(left) > k else np.full(len(rows), lowest)
+        q, c = np.nonzero((exact >= least[:, None]) & open_pairs[:, left])
+        score, c = exact[q, c].astype(np.int64), left[c]
         turn = np.lexsort((c, -score, q))
         q, c, score = q[turn], c[turn], score[turn]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
@@ -72,7 +81,7 @@ def best_in_block(
 
 
 def top_matches(
-    vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0, levels: Sequence[int] = (4, 16)
+    vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0, levels: Sequence[int] = (8, 32)
 ) -> DataFrame:
     """The k best matches of each query vector among all other vectors.
 

@@ -31,3 +31,11 @@ def test_few_and_no_rows(spark):
     rows = top_matches(df, F.col("vec_id") == 0).collect()
     assert [tuple(r) for r in sorted(rows)] == [(0, 1, 1, 64 * 128), (0, 2, 2, -64 * 64)]
     assert top_matches(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_scores_beyond_the_exact_range_of_doubles(spark):
+    large = [[3e6 + i, 2e6 - i, 1.5] for i in range(40)]
+    rows = top_matches(spark.createDataFrame([(i, v, 0) for i, v in enumerate(large)], SCHEMA), F.col("vec_id") == 0).collect()
+    whole = [[math.floor(64 * x) for x in v] for v in large]
+    best = sorted((-sum(a * b for a, b in zip(whole[0], v, strict=True)), i) for i, v in enumerate(whole) if i)[:20]
+    assert sorted((-r["score"], r["vec_id"]) for r in rows) == best
