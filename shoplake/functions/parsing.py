@@ -56,12 +56,6 @@ def parse_flag(c: Column | str) -> Column:
     return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
 
 
-def parse_date(c: Column | str) -> Column:
-    """YYYY-MM-DD text to a date; NULL otherwise."""
-    c = _col(c)
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
-
-
 def fails_conversion(raw: Column | str, converted: Column) -> Column:
     """True when a present raw value does not survive its conversion."""
     return _col(raw).isNotNull() & converted.isNull()

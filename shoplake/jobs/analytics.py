@@ -280,14 +280,15 @@ def catalogue_churn(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.catalogue_churn(_products(spark, root))
 
 
-def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current-products table after merging every day's catalogue in order.
+def current_products_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Current-products table after merging every day's catalogue.
 
-    Each day's merge is written as a new version of the table under the
-    session's checkpoint folder; see ``shoplake.plans.current`` for resuming.
+    The folder ``target`` keeps the table's versions: a later call merges only
+    the days that came since. Without one, all days are merged into a fresh folder.
     """
     prepare(spark)
-    merged = current.merge_days(spark, _products(spark, root), new_workspace(spark, "current-products"))
+    folder = target or new_workspace(spark, "current-products")
+    merged = current.merge_days(spark, _products(spark, root), folder)
     if merged is None:
         return spark.createDataFrame([], catalogue_schema())
     return merged

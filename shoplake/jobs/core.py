@@ -2,8 +2,9 @@
 
 Each job takes a Spark session and the folder holding the landed tables
 (``bronze_products``, ``bronze_events``, ``bronze_reviews`` as Parquet) and
-returns a DataFrame. Jobs that write tables do so under a fresh folder in the
-session's shared checkpoint folder and return what they read back.
+returns a DataFrame. Jobs that write tables return what they read back. They
+write to the lake in the folder ``target``, where a later call replaces the same
+days again; without one, to a fresh folder in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplake.contracts import DAY
+from shoplake.contracts import GOLD_SCHEMA
 from shoplake.plans import serving
 from shoplake.plans.lake import (
     SOURCES,
@@ -28,7 +28,7 @@ from shoplake.plans.lake import (
     silver_frame,
 )
 from shoplake.session import new_workspace, prepare
-from shoplake.sources.storage import overwrite_day
+from shoplake.sources.storage import create_table, overwrite_day
 from shoplake.sources.tables import as_date
 
 
@@ -52,33 +52,35 @@ def gold(spark: SparkSession, root: str | Lake) -> DataFrame:
     return gold_frame(*(silver(spark, root, s) for s in SOURCES))
 
 
-def _written_silver(spark: SparkSession, root: str, source: str) -> DataFrame:
+def _lake(spark: SparkSession, target: str | None, job: str) -> Lake:
     prepare(spark)
-    lake = Lake(new_workspace(spark, f"silver-{source}"))
-    days = landed_days(spark, root, sources=(source,))
-    build_silver(spark, root, lake, source, days)
+    return Lake(target or new_workspace(spark, job))
+
+
+def _written_silver(spark: SparkSession, root: str, source: str, target: str | None) -> DataFrame:
+    lake = _lake(spark, target, f"silver-{source}")
+    build_silver(spark, root, lake, source, landed_days(spark, root, sources=(source,)))
     return read_silver(spark, lake, source)
 
 
-def silver_products(spark: SparkSession, root: str) -> DataFrame:
+def silver_products(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Typed, one-row-per-product catalogue per arrival day, written per day and read back."""
-    return _written_silver(spark, root, "products")
+    return _written_silver(spark, root, "products", target)
 
 
-def silver_events(spark: SparkSession, root: str) -> DataFrame:
+def silver_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Flat, typed, one-row-per-event clickstream per arrival day, written per day."""
-    return _written_silver(spark, root, "events")
+    return _written_silver(spark, root, "events", target)
 
 
-def silver_reviews(spark: SparkSession, root: str) -> DataFrame:
+def silver_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Typed, one-row-per-review reviews that name a product, written per day."""
-    return _written_silver(spark, root, "reviews")
+    return _written_silver(spark, root, "reviews", target)
 
 
-def gold_product_metrics(spark: SparkSession, root: str) -> DataFrame:
+def gold_product_metrics(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Five metrics per catalogue product and day: silver partitions first, then gold."""
-    prepare(spark)
-    lake = Lake(new_workspace(spark, "gold"))
+    lake = _lake(spark, target, "gold")
     run_days(spark, root, lake, landed_days(spark, root))
     return read_gold(spark, lake)
 
@@ -98,22 +100,18 @@ def gold_rows_by_ingest_date(spark: SparkSession, root: str) -> DataFrame:
     return rows_by_ingest_date(gold(spark, root))
 
 
-def _newest_day(spark: SparkSession, root: str) -> dt.date:
-    return landed_days(spark, root, sources=("products",))[-1]
-
+def publish_product_metrics(
+    spark: SparkSession, root: str, day: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Replace the serving table with one day's gold rows and count its rows per date.
 
-def publish_product_metrics(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Replace the serving table with one day's gold rows and count its rows per date."""
-    prepare(spark)
-    d = as_date(day) if day else _newest_day(spark, root)
-    lake = Lake(new_workspace(spark, "publish"))
-    run_days(spark, root, lake, [d])
-    serving.publish_replace(read_gold(spark, lake, d, d), lake.serving)
-    return rows_by_ingest_date(serving.read_serving(spark, lake.serving))
+    The day is the given one or the newest of the catalogue.
+    """
+    return _refreshed(spark, root, day, _lake(spark, target, "publish"), ("products",))
 
 
 def refresh_day(
-    spark: SparkSession, root: str, lake: Lake, day: dt.date, fmt: str = "parquet"
+    spark: SparkSession, root: str, lake: Lake, day: dt.date, fmt: str = "parquet", table_name: str | None = None
 ) -> DataFrame:
     """One arrival day from landed rows to the serving table; returns its rows per date.
 
@@ -121,24 +119,44 @@ def refresh_day(
     as JSON Lines landing folders. Steps run in order and the first failure
     stops the run, so publishing never sees a partial day. Every step rewrites
     only day ``day``, so running again after a stop yields the same tables.
+    With a ``table_name``, SQL finds the serving table under that name.
     """
     spark = prepare(spark)
     run_days(spark, root, lake, [day], fmt)
-    serving.publish_replace(read_gold(spark, lake, day, day), lake.serving)
+    serving.publish_replace(read_gold(spark, lake, day, day), lake.serving, table_name)
     return rows_by_ingest_date(serving.read_serving(spark, lake.serving))
 
 
-def daily_refresh(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def _refreshed(
+    spark: SparkSession,
+    root: str,
+    day: str | None,
+    lake: Lake,
+    sources: tuple[str, ...],
+    table_name: str | None = None,
+) -> DataFrame:
+    """``refresh_day`` for the given or the newest landed day; if none has landed, the lake stays as it is."""
+    days = [as_date(day)] if day else landed_days(spark, root, sources=sources)
+    if not days:
+        return rows_by_ingest_date(spark.createDataFrame([], GOLD_SCHEMA))
+    return refresh_day(spark, root, lake, days[-1], table_name=table_name)
+
+
+def daily_refresh(
+    spark: SparkSession,
+    root: str,
+    day: str | None = None,
+    target: str | None = None,
+    table_name: str | None = None,
+) -> DataFrame:
     """Take the newest (or the given) arrival day through silver, gold and publishing."""
-    prepare(spark)
-    d = as_date(day) if day else landed_days(spark, root)[-1]
-    return refresh_day(spark, root, Lake(new_workspace(spark, "refresh")), d)
+    return _refreshed(spark, root, day, _lake(spark, target, "refresh"), SOURCES, table_name)
 
 
 def backfill(
-    spark: SparkSession, root: str, lake: Lake, first_day: dt.date, last_day: dt.date
+    spark: SparkSession, root: str, lake: Lake, first_day: dt.date | None, last_day: dt.date | None
 ) -> DataFrame:
-    """Rebuild silver and gold for an inclusive range of days in one run."""
+    """Rebuild silver and gold for an inclusive range of days in one run; None leaves an end open."""
     prepare(spark)
     days = landed_days(spark, root, first_day, last_day)
     run_days(spark, root, lake, days)
@@ -146,54 +164,43 @@ def backfill(
 
 
 def backfill_date_range(
-    spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None
+    spark: SparkSession,
+    root: str,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Silver and gold rebuilt for a range of arrival days (default: all landed days)."""
-    prepare(spark)
-    days = landed_days(spark, root)
-    first = as_date(first_day) if first_day else days[0]
-    last = as_date(last_day) if last_day else days[-1]
-    return backfill(spark, root, Lake(new_workspace(spark, "backfill")), first, last)
+    first = as_date(first_day) if first_day else None
+    last = as_date(last_day) if last_day else None
+    return backfill(spark, root, _lake(spark, target, "backfill"), first, last)
 
 
-def publish_single_date(spark: SparkSession, root: str) -> DataFrame:
+def publish_single_date(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load each day's gold into the serving table, replacing only that date."""
-    prepare(spark)
-    lake = Lake(new_workspace(spark, "publish-dates"))
+    lake = _lake(spark, target, "publish-dates")
     days = landed_days(spark, root)
     run_days(spark, root, lake, days)
+    create_table(spark, lake.serving, GOLD_SCHEMA)
     for day in days:
         serving.publish_dates(read_gold(spark, lake, day, day), lake.serving, [day])
     return rows_by_ingest_date(serving.read_serving(spark, lake.serving))
 
 
-def clustered_serving_table(spark: SparkSession, root: str) -> DataFrame:
+def clustered_serving_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Gold history written partitioned by date and sorted by product, read back."""
-    prepare(spark)
-    table = f"{new_workspace(spark, 'clustered')}/product_metrics"
-    serving.write_clustered(gold(spark, root), table)
-    return serving.read_serving(spark, table)
+    lake = _lake(spark, target, "clustered")
+    serving.write_clustered(gold(spark, root), lake.serving)
+    return serving.read_serving(spark, lake.serving)
 
 
-def overwrite_day_partition(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def overwrite_day_partition(
+    spark: SparkSession, root: str, day: str | None = None, target: str | None = None
+) -> DataFrame:
     """Recompute one day of silver events and replace only that day's partition."""
-    prepare(spark)
+    lake = _lake(spark, target, "overwrite-day")
     days = landed_days(spark, root, sources=("events",))
-    d = as_date(day) if day else days[-1]
-    lake = Lake(new_workspace(spark, "overwrite-day"))
     build_silver(spark, root, lake, "events", days)
-    fresh = silver_frame(spark, root, "events", d, d)
-    overwrite_day(fresh, lake.silver("events"), d)
+    for d in [as_date(day)] if day else days[-1:]:
+        overwrite_day(silver_frame(spark, root, "events", d, d), lake.silver("events"), d)
     return read_silver(spark, lake, "events")
-
-
-def silver_day_counts(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows per source and day of the written silver tables."""
-    frames = [
-        read_silver(spark, lake, s).groupBy(DAY).count().withColumn("source", F.lit(s))
-        for s in SOURCES
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.select("source", DAY, F.col("count").alias("clean_rows"))

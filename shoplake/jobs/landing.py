@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.contracts import CONTRACTS, DAY, EVENTS
+from shoplake.contracts import CONTRACTS, DAY, EVENTS, SILVER_SCHEMAS
 from shoplake.operators import landing
 from shoplake.operators.cleaning import clean
 from shoplake.plans.lake import Lake, read_silver
 from shoplake.session import new_workspace, prepare
-from shoplake.sources.storage import overwrite_days
+from shoplake.sources.storage import create_table, overwrite_days
 from shoplake.sources.tables import read_bronze, read_table
 
 
@@ -34,7 +34,7 @@ def discover_schema(spark: SparkSession, root: str) -> DataFrame:
     return landing.discover_schema(_lines(spark, root))
 
 
-def silver_events_from_lines(spark: SparkSession, root: str) -> DataFrame:
+def silver_events_from_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Silver events built straight from raw landed lines; corrupt lines set aside.
 
     The silver table is written per day and corrupt lines go to their own
@@ -42,9 +42,10 @@ def silver_events_from_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = _lines(spark, root)
     records, corrupt = landing.records_from_lines(lines, "events")
-    lake = Lake(new_workspace(spark, "events-from-lines"))
+    lake = Lake(target or new_workspace(spark, "events-from-lines"))
     corrupt.write.mode("overwrite").parquet(f"{lake.root}/corrupt/events")
     days = sorted(r[0] for r in lines.where(F.col("source") == "events").select(DAY).distinct().collect())
+    create_table(spark, lake.silver("events"), SILVER_SCHEMAS["events"])
     overwrite_days(clean(records, EVENTS), lake.silver("events"), days)
     return read_silver(spark, lake, "events")
 
@@ -59,12 +60,16 @@ def land_bronze_jsonl(spark: SparkSession, root: str, overwrite: bool = False) -
 
 
 def land_jsonl_folders(
-    spark: SparkSession, root: str, target: str, sources: tuple[str, ...], overwrite: bool = False
+    spark: SparkSession, root: str, target: str, sources: tuple[str, ...]
 ) -> str:
-    """Land the bronze rows of the given sources as JSON Lines under ``target``; returns it."""
+    """Land those days of the given sources that ``target`` lacks, as JSON Lines; returns ``target``."""
     prepare(spark)
-    frames = {s: read_bronze(spark, root, s) for s in sources}
-    landing.land_jsonl(spark, frames, target, overwrite=overwrite)
+    frames = {}
+    for source in sources:
+        rows = read_bronze(spark, root, source)
+        landed = landing.landed_already(rows, f"{target.rstrip('/')}/source={source}")
+        frames[source] = rows.where(~F.col(DAY).isin(*landed)) if landed else rows
+    landing.land_jsonl(spark, frames, target)
     return target
 
 

@@ -7,6 +7,8 @@ and walking nested objects run on Spark's JSON and VARIANT functions too.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,6 +135,14 @@ def records_from_lines(lines: DataFrame, source: str) -> tuple[DataFrame, DataFr
     return records, corrupt
 
 
+def landed_already(df: DataFrame, folder: str) -> list[dt.date]:
+    """Days of the rows for which the source's landing folder has a day folder."""
+    jvm = df.sparkSession.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    days = sorted(r[0] for r in df.select(DAY).distinct().collect())
+    return [day for day in days if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{DAY}={day}"))]
+
+
 def land_jsonl(
     spark: SparkSession, frames: dict[str, DataFrame], target: str, overwrite: bool = False
 ) -> list[str]:
@@ -143,18 +153,12 @@ def land_jsonl(
     ``overwrite`` is set; with it, only the written days are replaced.
     Returns the folders written.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     folders = {source: f"{target.rstrip('/')}/source={source}" for source in frames}
-    refused = []
-    for source, df in () if overwrite else frames.items():  # all are checked before any is written
-        path = jvm.org.apache.hadoop.fs.Path(folders[source])
-        fs = path.getFileSystem(hadoop_conf)
-        for day in sorted(r[0] for r in df.select(DAY).distinct().collect()):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folders[source]}/{DAY}={day}")):
-                refused.append(f"{source} {day}")
-    if refused:
-        raise FileExistsError(f"already landed: {', '.join(refused)}")
+    if not overwrite:  # all are checked before any is written
+        landed = {source: landed_already(df, folders[source]) for source, df in frames.items()}
+        refused = [f"{source} {day}" for source, days in landed.items() for day in days]
+        if refused:
+            raise FileExistsError(f"already landed: {', '.join(refused)}")
     for source, df in frames.items():
         (
             df.write.mode("overwrite")

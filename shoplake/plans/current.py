@@ -1,11 +1,10 @@
-"""The current-products table, merged day by day and resumable.
-
-Each merged day is written as a new version folder ``through=<day>`` beside
-the earlier ones; a run starts from the newest version present and merges
-only later days, so a stopped run resumes at the next unmerged day. A day is
-never merged into a version that already covers it, and merging is
-idempotent anyway (the newest listing of a product wins), so a repeated day
-changes nothing.
+"""The current-products table, kept up to date by merging new days.
+
+A run starts from the newest version present, merges all later days at once
+and writes the result as a new version folder ``through=<newest day>`` beside
+the earlier ones. A stopped run leaves no complete version, so the next one
+merges the same days again. A day is never merged into a version that already
+covers it.
 """
 
 from __future__ import annotations
@@ -37,15 +36,14 @@ def merged_versions(spark: SparkSession, folder: str) -> list[dt.date]:
     return sorted(days)
 
 
-def merge_days(spark: SparkSession, products: DataFrame, folder: str) -> DataFrame:
-    """Merge every catalogue day after the newest stored version; returns the final table."""
+def merge_days(spark: SparkSession, products: DataFrame, folder: str) -> DataFrame | None:
+    """Merge all catalogue days after the newest stored version; returns the newest table, None if there is none."""
     versions = merged_versions(spark, folder)
     current = spark.read.parquet(f"{folder}/{PREFIX}{versions[-1].isoformat()}") if versions else None
     pending = products if not versions else products.where(F.col(DAY) > F.lit(versions[-1]))
-    days = sorted(r[0] for r in pending.select(DAY).distinct().collect())
-    for day in days:
-        merged = merge_catalogue(current, products.where(F.col(DAY) == F.lit(day)))
-        path = f"{folder}/{PREFIX}{day.isoformat()}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    newest = pending.agg(F.max(DAY)).first()[0]
+    if newest is None:
+        return current
+    path = f"{folder}/{PREFIX}{newest.isoformat()}"
+    merge_catalogue(current, pending.where(F.col(DAY) <= F.lit(newest))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

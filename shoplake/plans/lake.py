@@ -13,14 +13,16 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.contracts import CONTRACTS, DAY, GOLD_SCHEMA, SILVER_SCHEMAS
 from shoplake.operators.cleaning import clean
 from shoplake.operators.metrics import product_metrics
-from shoplake.sources.storage import overwrite_days, read_days, rows_per_day
+from shoplake.sources.storage import create_table, overwrite_days, read_days, rows_by_day
 from shoplake.sources.tables import read_bronze
 
 SOURCES = ("products", "events", "reviews")
@@ -89,34 +91,23 @@ def build_silver(
     """Rewrite the silver partitions of the given days for one source.
 
     Returns and logs, per day, the rows landed, dropped for a missing key,
-    removed as duplicates and kept. The counts are observed on the landed
-    input and on the written output within the one write, not by a second
-    pass over the landed rows.
+    removed as duplicates and kept. Landed rows are counted by one more scan
+    that reads the key columns alone, written rows from the file footers.
     """
-    if not days:
-        return []
     contract = CONTRACTS[source]
     wanted = sorted(set(days))
-    landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1], fmt)
-    complete = None
-    for column in contract.required:
-        present = F.col(column).isNotNull()
-        complete = present if complete is None else complete & present
-    observation = Observation(f"landed_{source}")
-    observed = landed.observe(
-        observation,
-        *rows_per_day(wanted),
-        *[c.alias(f"n{i}") for i, c in enumerate(rows_per_day(wanted, ~complete))],
-    )
-    kept: dict[dt.date, int] = {}
-    overwrite_days(clean(observed, contract), lake.silver(source), wanted, kept)
-    metrics = observation.get
+    if not wanted:
+        create_table(spark, lake.silver(source), SILVER_SCHEMAS[source])
+        return []
+    landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1], fmt).where(F.col(DAY).isin(*wanted))
+    overwrite_days(clean(landed, contract), lake.silver(source), wanted)
+    keyed = reduce(and_, (F.col(c).isNotNull() for c in contract.required))
+    arrived = landed.groupBy(DAY).agg(F.count("*"), F.count_if(~keyed)).orderBy(DAY).collect()
+    kept = rows_by_day(read_silver(spark, lake, source, wanted[0], wanted[-1]))
     counts = []
-    for i, day in enumerate(wanted):
-        raw, missing = int(metrics.get(f"d{i}") or 0), int(metrics.get(f"n{i}") or 0)
-        if raw == 0:
-            continue
-        counts.append((source, day, raw, missing, raw - missing - kept[day], kept[day]))
+    for day, rows, missing in arrived:
+        clean_rows = kept.get(day, 0)
+        counts.append((source, day, rows, missing, rows - missing - clean_rows, clean_rows))
         log.info("silver %s %s: landed %d, missing key %d, duplicates %d, clean %d", *counts[-1])
     return counts
 
@@ -136,13 +127,14 @@ def build_gold(spark: SparkSession, lake: Lake, days: list[dt.date]) -> list[tup
 
     Returns and logs the gold rows per rewritten day.
     """
-    if not days:
+    wanted = sorted(set(days))
+    if not wanted:
+        create_table(spark, lake.gold, GOLD_SCHEMA)
         return []
-    first, last = min(days), max(days)
-    frames = [read_silver(spark, lake, s, first, last) for s in SOURCES]
-    written: dict[dt.date, int] = {}
-    overwrite_days(gold_frame(*frames), lake.gold, days, written)
-    counts = sorted(written.items())
+    frames = [read_silver(spark, lake, s, wanted[0], wanted[-1]) for s in SOURCES]
+    overwrite_days(gold_frame(*frames), lake.gold, wanted)
+    written = rows_by_day(read_gold(spark, lake, wanted[0], wanted[-1]))
+    counts = [(day, written.get(day, 0)) for day in wanted]
     for row in counts:
         log.info("gold %s: %d rows", *row)
     return counts

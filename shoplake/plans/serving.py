@@ -38,9 +38,27 @@ def write_clustered(df: DataFrame, table: str, partitions: int | None = None) ->
     writer.partitionBy(DAY).parquet(table)
 
 
-def publish_replace(gold_day: DataFrame, table: str) -> None:
-    """Load gold rows into the serving table, replacing all of its contents."""
+def publish_replace(gold_day: DataFrame, table: str, name: str | None = None) -> None:
+    """Load gold rows into the serving table, replacing all of its contents.
+
+    With a ``name``, the catalogue of the session lists the table under it.
+    """
     write_clustered(gold_day, table)
+    if name:
+        register_table(gold_day.sparkSession, table, name)
+
+
+def register_table(spark: SparkSession, table: str, name: str) -> None:
+    """List the stored table in the catalogue as ``name``, and its newest date as ``<name>_latest``.
+
+    A name that is listed already keeps its folder; only its dates are brought up to date.
+    """
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMA.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({DAY}) LOCATION '{table}'")
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    newest = f"SELECT max({DAY}) FROM {name}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name}_latest AS SELECT * FROM {name} WHERE {DAY} = ({newest})")
 
 
 def publish_dates(gold: DataFrame, table: str, days: list[dt.date]) -> None:

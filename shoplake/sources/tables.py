@@ -66,25 +66,3 @@ def as_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
-
-
-def scan_jsonl(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A folder of JSON Lines; with a schema, fields it lacks read as NULL and others are ignored.
-
-    Without a schema Spark infers one from the data, which costs a pass over
-    it and depends on what the batch happens to contain.
-    """
-    reader = spark.read.option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of text files in one ``value`` column."""
-    return spark.read.text(path)
-
-
-def stamp_ingest_date(df: DataFrame, day: str | dt.date) -> DataFrame:
-    """The batch day as a constant ``ingest_date`` column."""
-    return df.withColumn(DAY, F.lit(as_date(day)))

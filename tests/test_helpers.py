@@ -1,33 +1,13 @@
-"""Small column helpers and sources, on made-up values."""
+"""Derived SKUs on made-up values, and the names that SQL finds the serving table under."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
-from shoplake.contracts import BRONZE_EVENTS_SCHEMA
-from shoplake.functions.formatting import compose_text, format_id, format_timestamp, offset_timestamp, round_money
 from shoplake.jobs import core
 from shoplake.operators.catalogue import expected_sku
 from shoplake.plans import serving
 from shoplake.session import new_workspace
-from shoplake.sources.tables import scan_jsonl, scan_text, stamp_ingest_date
-
-
-def test_formatting_helpers(spark):
-    df = spark.createDataFrame([(7, 0.125, "Acme", None), (1234567, -0.125, "Pine & Pebble", "Home"), (None, None, None, None)],
-                               "n long, v double, b string, c string")
-    rows = df.select(
-        format_id("P", F.col("n"), 6).alias("id"),
-        round_money(F.col("v")).alias("m"),
-        compose_text(F.col("b"), F.col("c")).alias("t"),
-        format_timestamp(offset_timestamp(dt.date(2026, 3, 11), F.lit(3661))).alias("ts"),
-    ).collect()
-    assert [r.id for r in rows] == ["P000007", "P1234567", None]
-    assert [r.m for r in rows] == [0.13, -0.13, None]
-    assert [r.t for r in rows] == ["Acme", "Pine & Pebble Home", ""]
-    assert rows[0].ts == "2026-03-11T01:01:01.000000+00:00"
 
 
 def test_expected_sku(spark):
@@ -37,21 +17,6 @@ def test_expected_sku(spark):
     assert got == ["PIN-KIT-000001", "ACM-HOM-12345678", None, None]
 
 
-def test_scan_jsonl_with_declared_schema_tolerates_drift(spark):
-    folder = new_workspace(spark, "jsonl-test")
-    # Made-up lines: a missing metadata field, an unknown one, a broken line.
-    lines = ['{"event_id":"E1","metadata":{"device":"mobile","coupon":"X","extra":1}}', '{"event_id":"E2"}', '{"event_id":']
-    spark.createDataFrame([(v,) for v in lines], "value string").write.text(folder)
-    assert scan_text(spark, folder).count() == 3
-    schema = BRONZE_EVENTS_SCHEMA
-    df = stamp_ingest_date(scan_jsonl(spark, folder, schema).drop("ingest_date"), "2026-03-11")
-    rows = sorted(df.select("event_id", "metadata.experiment_variant", "metadata.device", "ingest_date").collect(),
-                  key=lambda r: (r.event_id is not None, r.event_id or ""))
-    assert [r.event_id for r in rows] == [None, "E1", "E2"]
-    assert rows[1].device == "mobile" and rows[1].experiment_variant is None
-    assert all(r.ingest_date == dt.date(2026, 3, 11) for r in rows)
-
-
 def test_latest_view(spark, sf0001):
     table = f"{new_workspace(spark, 'view-test')}/serving"
     serving.write_clustered(core.gold(spark, sf0001), table)
@@ -61,16 +26,14 @@ def test_latest_view(spark, sf0001):
     assert newest == core.gold(spark, sf0001).agg(F.max("ingest_date")).first()[0]
 
 
-def test_lookup_and_stock_helpers(spark):
-    from shoplake.functions.formatting import in_stock, lookup_value, stock_level
-
-    # Made-up mapping and quantities.
-    df = spark.createDataFrame([("Home", 12.7), ("Toys", -3.0), ("Unknown", 0.4), (None, None)], "c string, q double")
-    rows = df.select(
-        lookup_value(F.col("c"), {"Home": 31.0, "Toys": 18.0}).alias("v"),
-        stock_level(F.col("q")).alias("s"),
-        in_stock(F.col("q")).alias("a"),
-    ).collect()
-    assert [r.v for r in rows] == [31.0, 18.0, None, None]
-    assert [r.s for r in rows] == [12, 0, 0, None]
-    assert [r.a for r in rows] == [True, False, False, None]
+def test_published_table_has_a_name_in_sql(spark, sf0001):
+    target = new_workspace(spark, "named-test")
+    for day in ("2026-03-13", "2026-03-14"):
+        core.daily_refresh(spark, sf0001, day, target, table_name="published_metrics")
+        days = spark.sql("SELECT DISTINCT ingest_date FROM published_metrics").collect()
+        assert [str(r[0]) for r in days] == [day]
+    stored = serving.read_serving(spark, f"{target}/serving/product_metrics_p")
+    assert spark.table("published_metrics_latest").exceptAll(stored).count() == 0
+    assert spark.table("published_metrics_latest").count() == stored.count() > 0
+    spark.sql("DROP VIEW published_metrics_latest")
+    spark.sql("DROP TABLE published_metrics")

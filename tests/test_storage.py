@@ -135,7 +135,7 @@ def test_current_products_resume_after_a_stop(spark, sf0001):
     again = current.merge_days(spark, products, folder)
     once = current.merge_days(spark, products, new_workspace(spark, "current-once"))
     assert _same(resumed, once) and _same(again, once)
-    assert current.merged_versions(spark, folder) == days
+    assert current.merged_versions(spark, folder) == [days[4], days[-1]]
 
 
 def test_silver_build_reports_the_reconciled_counts(spark, sf0001):
@@ -164,3 +164,36 @@ def test_refresh_from_json_lines_equals_refresh_from_tables(spark, sf0001):
     core.refresh_day(spark, landing_root, from_lines, day, fmt="jsonl")
     assert _same(read_gold(spark, from_tables), read_gold(spark, from_lines))
     assert _same(serving.read_serving(spark, from_tables.serving), serving.read_serving(spark, from_lines.serving))
+
+
+def test_any_number_of_days_is_replaced_in_one_write(spark):
+    table = f"{new_workspace(spark, 'long-range')}/t"
+    first = dt.date(2058, 1, 1)
+    days = [first + dt.timedelta(n) for n in range(730)]  # spans two bitmaps
+    rows = spark.createDataFrame([(n, day) for n, day in enumerate(days)], "n int, ingest_date date").repartition(1)
+    assert overwrite_days(rows, table, days) == days
+    assert overwrite_days(rows.where("n % 365 != 7"), table, days) == [d for n, d in enumerate(days) if n % 365 != 7]
+    left = {r.n for r in spark.read.schema(rows.schema).parquet(table).collect()}
+    assert left == set(range(730)) - {7, 372}
+
+
+def test_jobs_called_again_on_one_folder_give_the_same_rows(spark, sf0001):
+    for job in (core.silver_reviews, core.publish_product_metrics, core.backfill_date_range, core.publish_single_date,
+                core.clustered_serving_table, analytics.current_products_upsert):
+        target = new_workspace(spark, "again")
+        first = _rounded(job(spark, sf0001, target=target)).collect()
+        assert sorted(map(str, _rounded(job(spark, sf0001, target=target)).collect())) == sorted(map(str, first)), job
+        assert first
+
+
+def test_empty_landed_tables_give_empty_results(spark):
+    from shoplake.contracts import CONTRACTS
+
+    root = new_workspace(spark, "empty-tables")
+    for contract in CONTRACTS.values():
+        spark.createDataFrame([], contract.bronze_schema).write.parquet(f"{root}/{contract.bronze_table}.parquet")
+    for job in (core.silver_events, core.gold_product_metrics, core.publish_product_metrics, core.daily_refresh,
+                core.backfill_date_range, core.publish_single_date, core.overwrite_day_partition,
+                analytics.current_products_upsert):
+        result = job(spark, root)
+        assert result.columns and result.count() == 0, job

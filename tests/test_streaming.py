@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shoplake.contracts import CONTRACTS
-from shoplake.jobs import core
+from shoplake.jobs import core, streams
 from shoplake.operators import landing
 from shoplake.session import new_workspace
 from shoplake.sources.tables import read_bronze
@@ -49,3 +49,24 @@ def test_replayed_batch_is_idempotent(spark, sf0001):
         inc.append_changes(store, "events", inc._batch_rows(batch, "events"), 0)
     assert _same(inc.current_silver(spark, store, "events"), core.silver(spark, sf0001, "events"))
     assert CONTRACTS["events"].key == "event_id"
+
+
+def test_newest_copy_wins_whichever_batch_brings_it(spark):
+    # Made-up events: two copies of one key for the same day, landed in separate files.
+    old = ("E1", "view", "2026-03-02T10:00:00Z")
+    new = ("E1", "purchase", "2026-03-02T11:00:00Z")
+    for copies in ((old, new), (new, old)):
+        work = new_workspace(spark, "copies-test")
+        store = inc.ChangeStore(f"{work}/state")
+        for event_id, kind, received in copies:
+            row = spark.createDataFrame([(event_id, kind, "P1", received)], "event_id string, event_type string, product_id string, ingest_ts_utc string")
+            row.write.mode("append").json(f"{work}/landing/source=events/ingest_date=2026-03-02")
+            inc.start(spark, f"{work}/landing", store, ("events",)).awaitTermination()
+        assert [r.event_type for r in inc.current_silver(spark, store, "events").collect()] == ["purchase"]
+
+
+def test_stream_job_called_again_on_one_folder_gives_the_same_rows(spark, sf0001):
+    target = new_workspace(spark, "stream-again")
+    first = streams.streaming_hourly_event_counts(spark, sf0001, target=target).collect()
+    again = streams.streaming_hourly_event_counts(spark, sf0001, target=target).collect()
+    assert first and sorted(first) == sorted(again)
