@@ -157,13 +157,14 @@ def near_duplicate_reviews(
         .withColumn("_words", F.split("text", " "))
         .withColumn("shingles", word_shingles(F.col("_words")))
         .drop("_words")
+        .withColumn("_id", F.monotonically_increasing_id())
         .checkpoint()
     )
     # Min-hash signature: for each of bands * rows_per_band seeded hashes, the
     # smallest hash over the text's shingles, as plain aggregate columns.
     n_hashes = bands * rows_per_band
-    per_shingle = texts.select("text", F.explode("shingles").alias("_s"))
-    signature = per_shingle.groupBy("text").agg(
+    per_shingle = texts.select("_id", F.explode("shingles").alias("_s"))
+    signature = per_shingle.groupBy("_id").agg(
         *[F.min(F.xxhash64(F.lit(k), F.col("_s"))).alias(f"_h{k}") for k in range(n_hashes)]
     )
     band_keys = F.array_distinct(
@@ -174,16 +175,26 @@ def near_duplicate_reviews(
             ]
         )
     )
-    keyed = signature.select("text", F.explode(band_keys).alias("_band_key")).join(texts, "text")
-    a = keyed.select(
-        "_band_key", F.col("text").alias("text_a"), F.col("reviews").alias("reviews_a"), F.col("shingles").alias("_sa")
+    # Candidates are found by id alone; texts and shingles are fetched once for each pair.
+    keyed = signature.select("_id", F.explode(band_keys).alias("_band_key"))
+    a = keyed.select("_band_key", F.col("_id").alias("_a"))
+    b = keyed.select("_band_key", F.col("_id").alias("_b"))
+    pairs = a.join(b, "_band_key").where("_a < _b").select("_a", "_b").distinct()
+    for side in ("_a", "_b"):
+        content = F.struct("text", "reviews").alias(f"{side}_text"), F.col("shingles").alias(f"{side}_shingles")
+        pairs = pairs.join(texts.select(F.col("_id").alias(side), *content), side)
+    similarity = F.size(F.array_intersect("_a_shingles", "_b_shingles")).cast("double") / F.size(
+        F.array_union("_a_shingles", "_b_shingles")
     )
-    b = keyed.select(
-        "_band_key", F.col("text").alias("text_b"), F.col("reviews").alias("reviews_b"), F.col("shingles").alias("_sb")
+    scored = pairs.select(
+        F.least("_a_text", "_b_text").alias("_a"),
+        F.greatest("_a_text", "_b_text").alias("_b"),
+        similarity.alias("similarity"),
+    )
+    return scored.where(F.col("similarity") >= threshold).select(
+        F.col("_a.text").alias("text_a"),
+        F.col("_b.text").alias("text_b"),
+        "similarity",
+        F.col("_a.reviews").alias("reviews_a"),
+        F.col("_b.reviews").alias("reviews_b"),
     )
-    pairs = a.join(b, "_band_key").where(F.col("text_a") < F.col("text_b"))
-    similarity = F.size(F.array_intersect("_sa", "_sb")).cast("double") / F.size(
-        F.array_union("_sa", "_sb")
-    ).cast("double")
-    scored = pairs.select("text_a", "text_b", similarity.alias("similarity"), "reviews_a", "reviews_b")
-    return scored.where(F.col("similarity") >= threshold).dropDuplicates(["text_a", "text_b"])
