@@ -13,7 +13,9 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -174,10 +176,11 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text in batch["text"]:
             found = base_spans(text)
+            starts, reach = [s for _, s, _, _ in found], [0, *accumulate((e for _, _, e, _ in found), max)]
             candidates = [
                 ("", m.start(), m.end(), m[0])
                 for m in CANDIDATE.finditer(text)
-                if DIGIT.search(m[0]) and not any(s < m.end() and m.start() < e for _, s, e, _ in found)
+                if DIGIT.search(m[0]) and reach[bisect_left(starts, m.end())] <= m.start()
             ]
             rows.append((found, candidates, _ordinary_word(text, found)))
         yield pd.DataFrame(
@@ -200,7 +203,9 @@ def _ordinary_word(text: str, found: list) -> str | None:
     return None if any(s < last and first < e for _, s, e, _ in found) else text[first:last][:200]
 
 
-def find_secrets(docs: DataFrame, examples_per_kind: int = 2000, margin: float = 6.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, examples_per_kind: int = 2000, margin: float = 6.0, least_examples: int = 20
+) -> DataFrame:
     """Credentials in every whole text.
 
     Takes ``doc_id`` and ``text``; further columns are left out. Returns ``doc_id``
@@ -211,8 +216,9 @@ def find_secrets(docs: DataFrame, examples_per_kind: int = 2000, margin: float =
     The automata learn from at most ``examples_per_kind`` distinct finds of each
     pattern and as many ordinary words, those with the smallest hashes. A candidate
     counts as a credential if some format makes it likelier than the ordinary
-    automaton does by ``margin``, in natural logarithms. Without finds to learn
-    from, only the patterns count.
+    automaton does by ``margin``, in natural logarithms. Fewer than ``least_examples``
+    say too little about a format to learn it; without any format, or without as many
+    ordinary words to compare with, only the patterns count.
     """
     schema = id_and(docs, f"found {SPANS}, candidates {SPANS}, ordinary string")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -227,9 +233,11 @@ def find_secrets(docs: DataFrame, examples_per_kind: int = 2000, margin: float =
     for kind in [*PATTERNS, ""]:
         chosen = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples_per_kind)
         values = [r["value"] for r in chosen.collect()]
-        if values:
+        if len(values) >= least_examples:
             automata[kind] = Automaton(values)
-    ordinary = automata.pop("", Automaton([]))
+    ordinary = automata.pop("", None)
+    if ordinary is None:
+        automata = {}
     shared = docs.sparkSession.sparkContext.broadcast((automata, ordinary))
     order = [*PATTERNS, LEARNED]
 
@@ -239,8 +247,8 @@ def find_secrets(docs: DataFrame, examples_per_kind: int = 2000, margin: float =
             spans = []
             for found, candidates in zip(batch["found"], batch["candidates"], strict=True):
                 all_spans = [(s["kind"], s["start"], s["end"]) for s in found]
-                for s in candidates:
-                    best = max((a.log_likelihood(s["value"]) for a in formats.values()), default=-math.inf)
+                for s in candidates if formats else ():
+                    best = max(a.log_likelihood(s["value"]) for a in formats.values())
                     if best - usual.log_likelihood(s["value"]) >= margin:
                         all_spans.append((LEARNED, s["start"], s["end"]))
                 spans.append(sorted(all_spans, key=lambda s: (s[1], order.index(s[0]))))
