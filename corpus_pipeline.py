@@ -13,6 +13,7 @@ from shoplake.llm.boilerplate import remove_boilerplate
 from shoplake.llm.mixing import mix_sources
 from shoplake.llm.near_copies import near_copy_classes
 from shoplake.llm.subwords import encode_and_decode
+from shoplake.llm.texts import checkpointed
 from shoplake.llm.toxicity import drop_toxic
 from shoplake.session import new_workspace, prepare
 from shoplake.sources.tables import read_table
@@ -30,16 +31,22 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies."""
-    others = near_copy_classes(docs).where("not representative").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near copies, and one of rows repeated under one ``doc_id``."""
+    ids = near_copy_classes(docs).where("doc_id is not null").groupBy("doc_id")
+    ids = checkpointed(ids.agg(F.bool_or("representative").alias("stays"), F.count(F.lit(1)).alias("n")))
+    single = docs.join(ids.where("not stays or n > 1"), "doc_id", "left_anti")
+    repeated = docs.join(ids.where("stays and n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, so that sources have their target weights."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    """Each document as often as the mix takes it, so that sources have their target weights.
+
+    Documents that share a ``doc_id``, or have none, are all taken as often as the one taken most.
+    """
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("n"))
+    copies = copies.select("id", F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("copy"))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"])).select(*(docs[c] for c in docs.columns))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 10) -> DataFrame:
     The document with the smallest ``doc_id`` keeps such a line, so that the corpus
     loses no content. Lines are compared without blanks at their ends; those under
     three words stay. Takes ``doc_id``, ``text`` and ``source`` and returns all given
-    columns with the new ``text``, and ``n_lines`` and ``n_removed``; one row for each
-    given row. A null text stays null, with no lines. A null source counts as no
+    columns with the new ``text``, and ``n_lines`` and ``n_removed``, which replace given
+    columns of these names; one row for each given row. A null text stays null, with no lines. A null source counts as no
     site. Rows that share a ``doc_id`` are taken as copies of one document.
     """
     lines = _lines(docs)
@@ -74,11 +74,13 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 10) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("at")).alias("_gone"))
     )
+    places = gone["_gone"]
     none = F.array().cast("array<int>")
     own_lines = F.split("text", "\n")
-    kept = let(own_lines, lambda x: F.concat_ws("\n", _without(x, F.col("_gone"))))
+    kept = let(own_lines, lambda x: F.concat_ws("\n", _without(x, places)))
+    new_text = F.when(places.isNotNull(), kept).otherwise(F.col("text")).alias("text")
     return docs.join(gone, "doc_id", "left").select(
-        *(F.when(F.col("_gone").isNotNull(), kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns),
+        *(new_text if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.coalesce(F.size(own_lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.size(F.coalesce("_gone", none)).cast("long").alias("n_removed"),
+        F.size(F.coalesce(places, none)).cast("long").alias("n_removed"),
     )

@@ -30,8 +30,8 @@ def test_equals_counting_the_sites_of_every_line(spark):
 
 
 def test_odd_rows_and_extra_columns(spark):
-    docs = documents(spark, ODD_TEXTS).selectExpr("*", "1 as at", "2 as a", "3 as owner", "4 as n_lines_before")
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "1 as at", "2 as a", "3 as owner", "4 as n_lines", "5 as _gone")
     rows = {r["doc_id"]: r for r in remove_boilerplate(docs).collect()}
     assert len(rows) == len(ODD_TEXTS) and all(rows[i]["text"] == t for i, t in enumerate(ODD_TEXTS))
-    assert rows[0]["n_lines"] == 0 and rows[1]["owner"] == 3
+    assert rows[0]["n_lines"] == 0 and (rows[1]["owner"], rows[1]["_gone"]) == (3, 5)
     assert remove_boilerplate(documents(spark, [])).count() == 0
