@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.contracts import DAY
 from shoplake.operators.metrics import is_event
+from shoplake.operators.pairing import pairs_within
 
 PRODUCT = "product_id"
 USER = "user_id"
@@ -18,8 +19,7 @@ def co_purchase_pairs(events: DataFrame, min_baskets: int = 2) -> DataFrame:
     A basket is the set of products one user bought on one arrival day. A pair
     can reach ``min_baskets`` only if each of its products does, so products
     below that support are dropped before baskets are paired (the Apriori
-    rule); the pairing itself is an equi-join on the basket key, which
-    adaptive execution splits when one basket is very large.
+    rule); large baskets are paired in blocks, by many tasks.
     """
     items = events.where(
         is_event("purchase") & F.col(USER).isNotNull() & F.col(PRODUCT).isNotNull()
@@ -27,12 +27,9 @@ def co_purchase_pairs(events: DataFrame, min_baskets: int = 2) -> DataFrame:
     total = items.select(DAY, USER).distinct().count()
     support = items.groupBy(PRODUCT).agg(F.count("*").alias("support"))
     frequent = items.join(support.where(F.col("support") >= min_baskets).select(PRODUCT), PRODUCT)
-    a = frequent.select(DAY, USER, F.col(PRODUCT).alias("product_a"))
-    b = frequent.select(DAY, USER, F.col(PRODUCT).alias("product_b"))
     pairs = (
-        a.join(b, [DAY, USER])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        pairs_within(frequent, [DAY, USER], PRODUCT)
+        .groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )

@@ -278,7 +278,9 @@ def partition_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFram
     for name, path in tables.items():
         try:
             df = spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             frames.append(
                 spark.createDataFrame(
                     [(name, None, None, False)],

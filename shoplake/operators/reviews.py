@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.contracts import DAY
 from shoplake.operators.metrics import is_event
+from shoplake.operators.pairing import pairs_within
 from shoplake.operators.rollups import rating_band
 from shoplake.session import checkpoint_root
 
@@ -135,7 +136,8 @@ def near_duplicate_reviews(
     1 - (1 - s^r)^b, near 1 above 0.8 for the defaults. Every candidate's
     similarity is then computed exactly from the shingle sets, so no pair
     below the threshold is reported. Only texts with nearly the same shingles
-    share a key, so a key's group is a cluster of near duplicates.
+    share a key, so a key's group is a cluster of near duplicates; large ones
+    are paired in blocks, by many tasks.
     """
     # Distinct texts are far fewer than reviews. Checkpointing them (into the
     # session's checkpoint folder) lets the text functions below run once per
@@ -177,9 +179,7 @@ def near_duplicate_reviews(
     )
     # Candidates are found by id alone; texts and shingles are fetched once for each pair.
     keyed = signature.select("_id", F.explode(band_keys).alias("_band_key"))
-    a = keyed.select("_band_key", F.col("_id").alias("_a"))
-    b = keyed.select("_band_key", F.col("_id").alias("_b"))
-    pairs = a.join(b, "_band_key").where("_a < _b").select("_a", "_b").distinct()
+    pairs = pairs_within(keyed, ["_band_key"], "_id").select(F.col("a").alias("_a"), F.col("b").alias("_b")).distinct()
     for side in ("_a", "_b"):
         content = F.struct("text", "reviews").alias(f"{side}_text"), F.col("shingles").alias(f"{side}_shingles")
         pairs = pairs.join(texts.select(F.col("_id").alias(side), *content), side)
