@@ -12,7 +12,8 @@ Each micro-batch is handled in ``foreachBatch``:
    rows twice;
 2. the silver rows of the days the batch touched are the newest copy per key
    over all changes of those days, which equals cleaning all rows landed so
-   far; an older copy arriving late changes nothing, a newer one wins;
+   far; an older copy arriving late changes nothing, a newer one wins. A day
+   with many changes gets a merged folder, which later reads start from;
 3. derived tables (hourly counts, gold) are recomputed for exactly those days
    and their day partitions replaced.
 
@@ -24,6 +25,8 @@ day are still merged, however late they arrive.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -37,6 +40,9 @@ from shoplake.operators.cleaning import conform, dedup_columns, drop_null_keys,
 from shoplake.operators.metrics import count_events, product_metrics
 from shoplake.sources.storage import overwrite_days, read_days
 
+#: Folders of changes that a day may have before they are merged into one.
+MOST_CHANGES = 16
+CHANGE_FOLDER = re.compile(rf"{DAY}=([^/]+)/batch=(\d+)/merged=(true|false)/")
 
 
 def landed_stream(
@@ -99,30 +105,69 @@ def _batch_rows(batch: DataFrame, source: str) -> DataFrame:
     return keep_newest(typed, keys, contract.recency, tie)
 
 
-def append_changes(store: ChangeStore, source: str, rows: DataFrame, batch_id: int) -> None:
-    """Write a batch's rows under its batch id; a replay rewrites the same folders."""
+def append_changes(store: ChangeStore, source: str, rows: DataFrame, batch_id: int, merged: bool = False) -> None:
+    """Write a batch's rows under its batch id; a replay rewrites the same folders.
+
+    ``merged`` rows stand for all changes of their days up to this batch.
+    """
     (
         rows.withColumn("batch", F.lit(batch_id))
+        .withColumn("merged", F.lit(merged))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY, "batch")
+        .partitionBy(DAY, "batch", "merged")
         .parquet(store.changes(source))
     )
 
 
+def change_folders(spark: SparkSession, store: ChangeStore, source: str) -> dict[str, list[str]]:
+    """The folders that hold each day's current changes: the last merged one and those of later batches."""
+    root = store.changes(source)
+    try:
+        files = spark.read.schema(SILVER_SCHEMAS[source]).parquet(root).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}  # no batch has written changes of this source yet
+    found = defaultdict(set)
+    for day, batch, merged in {m.groups() for f in files if (m := CHANGE_FOLDER.search(f))}:
+        found[day].add((int(batch), merged == "true"))
+    current = {}
+    for day, parts in found.items():
+        start = max((batch for batch, merged in parts if merged), default=-1)
+        current[day] = [
+            f"{root}/{DAY}={day}/batch={batch}/merged={str(merged).lower()}"
+            for batch, merged in sorted(parts)
+            if batch > start or (merged and batch == start)
+        ]
+    return current
+
+
+def merge_changes(
+    spark: SparkSession, store: ChangeStore, source: str, days: list[dt.date], batch_id: int, most: int = MOST_CHANGES
+) -> None:
+    """Write one merged folder for each of the days that has over ``most`` folders to read.
+
+    The folders it replaces stay on disk, for readers that have begun; none of them is read again.
+    """
+    folders = change_folders(spark, store, source)
+    long = [day for day in days if len(folders.get(day.isoformat(), ())) > most]
+    if long:
+        append_changes(store, source, current_silver(spark, store, source, long), batch_id, merged=True)
+
+
 def current_silver(
     spark: SparkSession, store: ChangeStore, source: str, days: list[dt.date] | None = None
 ) -> DataFrame:
     """Silver rows as of the committed changes: the newest copy per key and day."""
     contract = CONTRACTS[source]
     schema = SILVER_SCHEMAS[source]
-    try:
-        changes = spark.read.option("basePath", store.changes(source)).parquet(store.changes(source))
-    except AnalysisException:
-        # No batch has written changes of this source yet.
+    folders = change_folders(spark, store, source)
+    wanted = folders if days is None else {day.isoformat() for day in days} & folders.keys()
+    paths = [path for day in sorted(wanted) for path in folders[day]]
+    if not paths:
         return spark.createDataFrame([], schema)
-    if days is not None:
-        changes = changes.where(F.col(DAY).isin(*days))
+    changes = spark.read.option("basePath", store.changes(source)).parquet(*paths)
     rows = changes.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     keys, tie = dedup_columns(contract)
     return keep_newest(rows, keys, contract.recency, tie)
@@ -176,6 +221,7 @@ def start(
             touched = _days_of(batch)
             for source in sources:
                 append_changes(store, source, _batch_rows(batch, source), batch_id)
+                merge_changes(spark, store, source, touched, batch_id)
             if refresh is not None and touched:
                 refresh(spark, store, touched)
         finally:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shoplake.contracts import CONTRACTS
@@ -70,3 +72,23 @@ def test_stream_job_called_again_on_one_folder_gives_the_same_rows(spark, sf0001
     first = streams.streaming_hourly_event_counts(spark, sf0001, target=target).collect()
     again = streams.streaming_hourly_event_counts(spark, sf0001, target=target).collect()
     assert first and sorted(first) == sorted(again)
+
+
+def test_changes_to_read_stay_few_over_many_batches(spark):
+    # Made-up events: every batch brings a new one, and a newer copy of the first.
+    store = inc.ChangeStore(f"{new_workspace(spark, 'merge-test')}/state")
+    day = dt.date(2026, 3, 2)
+    given = "source string, ingest_date date, event_id string, event_type string, product_id string, ingest_ts_utc string"
+    for batch_id in range(6):
+        stamp = f"2026-03-02T10:00:0{batch_id}Z"
+        rows = spark.createDataFrame(
+            [("events", day, "E", f"kind{batch_id}", "P1", stamp), ("events", day, f"E{batch_id}", "view", "P1", stamp)], given
+        )
+        record = F.to_json(F.struct("event_id", "event_type", "product_id", "ingest_ts_utc")).alias("record")
+        batch = rows.select("source", "ingest_date", record)
+        for _ in range(1 + batch_id % 2):  # every other batch is replayed
+            inc.append_changes(store, "events", inc._batch_rows(batch, "events"), batch_id)
+            inc.merge_changes(spark, store, "events", [day], batch_id, most=2)
+        assert len(inc.change_folders(spark, store, "events")["2026-03-02"]) <= 2
+    got = {r.event_id: r.event_type for r in inc.current_silver(spark, store, "events").collect()}
+    assert got == {"E": "kind5"} | {f"E{i}": "view" for i in range(6)}
