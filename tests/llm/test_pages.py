@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from shoplake.llm.pages import extract_text, labelled_blocks, labelled_page, train
+from shoplake.llm.pages import blocks_of, extract_text, labelled_blocks, labelled_page, train
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -37,3 +37,21 @@ def test_article_without_its_surroundings(spark, field):
     assert text[6] == ("long words " * 50000).strip()
     assert len(text) == len(odd)
     assert extract_text(df.limit(0), field).count() == 0
+
+
+@pytest.mark.parametrize(
+    "between",
+    [
+        "<svg-icon></svg-icon>",
+        "<select-box><option-list></option-list></select-box>",
+        "<template-part/>",
+        "<svg/>",
+        """<SVG class="a" aria-label='x > y' />""",
+        '<svg data-path="a/>b"><text>no</text></svg>',
+        "<svg\n><path d='M0'/><text>no</text></svg >",
+        "<select><option>no</option></select>",
+    ],
+)
+def test_text_behind_icons_and_custom_elements(between):
+    page = f"<p>One.</p>{between}<p>Two.</p><svg><text>no</text></svg><p>Three.</p>"
+    assert [b.text for b in blocks_of(page)] == ["One.", "Two.", "Three."]
