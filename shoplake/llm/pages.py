@@ -52,7 +52,7 @@ class Block(NamedTuple):
 def _element(tag: str, rest: str) -> tuple[str, ...]:
     """An element's tag and the words of its class, id and role."""
     words = {w for m in NAMES.finditer(rest) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return (f"<{tag}>", *sorted(words)[:20])
+    return (f"<{tag}>", *sorted(words))
 
 
 def blocks_of(page: str) -> list[Block]:

@@ -55,3 +55,9 @@ def test_article_without_its_surroundings(spark, field):
 def test_text_behind_icons_and_custom_elements(between):
     page = f"<p>One.</p>{between}<p>Two.</p><svg><text>no</text></svg><p>Three.</p>"
     assert [b.text for b in blocks_of(page)] == ["One.", "Two.", "Three."]
+
+
+def test_all_class_words_of_an_element_count():
+    utilities = " ".join(f"{a}{b}" for a in "abcde" for b in "lmnopq")
+    (block,) = blocks_of(f'<div class="{utilities} sponsored widget">Buy this.</div>')
+    assert {"sponsored", "widget", "al", "eq"} <= set(block.around)
