@@ -3,14 +3,18 @@
 A text is seen as its runs of five words, each labelled with how often it came
 before. Each sketch takes the few runs with the smallest hashes and keeps them in
 text order, so it only agrees for texts that share most runs in the same order.
+Short texts have too few runs for that to leave any out. Their sketches are instead
+sets of three runs, chosen so that near copies always have such a set in common.
 Texts that agree in a sketch are aligned, and linked if the aligned runs make up
 at least the wanted part of all runs of both.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,11 @@ from shoplake.operators.graph import connected_components
 
 RUN = 5
 #: Smallest runs that make up a sketch, and sketches of each text. Texts with four fifths
-#: of their runs in common miss each other in all sketches once in some thousand times.
+#: of their runs in common miss each other in all sketches once in 5000 times if they are
+#: long, and once in 650 times if they have 16 and 20 runs.
 KEPT, SKETCHES = 6, 28
+#: Most runs of a text that sets of runs stand for, and runs in such a set. No two of these texts miss each other.
+FEW, SET = 19, 3
 #: Texts compared with one representative in one task, and texts of one sketch compared with each other.
 TOGETHER, MUTUAL = 256, 500
 
@@ -73,10 +80,41 @@ def sketches(runs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         rank = np.arange(len(at)) - np.searchsorted(text[at], text[at])
         chosen = np.zeros((count, KEPT), np.uint64)
         chosen[text[at], rank] = runs[at]
-        out[:, s] = mixed((mixed(chosen + weights) * weights).sum(1, dtype=np.uint64))
+        out[:, s] = mixed((mixed(chosen + weights) * weights).sum(1, dtype=np.uint64) + factor)
     return out
 
 
+def run_sets(runs: np.ndarray, least: float) -> np.ndarray:
+    """A row of hashes of sets of runs for each text; all texts have as many runs, one row each.
+
+    Of n runs, a near copy shares at least ``least`` times n, so the smallest shared ones are
+    among the smallest of each text. All texts get the same few runs added as their largest,
+    so that even texts that share a single run share a set.
+    """
+    added = np.broadcast_to(mixed(np.arange(1, SET + 1, dtype=np.uint64)), (len(runs), SET))
+    shared = max(1, math.ceil(least * runs.shape[1] - 1e-9))
+    ordered = np.hstack((np.sort(runs, axis=1), added))[:, : runs.shape[1] - shared + SET]
+    total = np.uint64(0)
+    for place, members in enumerate(np.array(list(combinations(range(ordered.shape[1]), SET))).T):
+        total = total + mixed(ordered + np.uint64(place + 1))[:, members] * np.uint64(2 * place + 1)
+    return mixed(total)
+
+
+def all_sketches(runs: np.ndarray, sizes: np.ndarray, least: float) -> pa.ListArray:
+    """The sketches of each text, of either kind or, for lengths between, of both; none for a text without words."""
+    first = np.cumsum(sizes) - sizes
+    longer = np.flatnonzero(sizes > least * FEW)  # others have near copies only among texts with few runs
+    found = [(longer, sketches(runs, sizes)[longer])]
+    for n in range(1, FEW + 1):
+        texts = np.flatnonzero(sizes == n)
+        if len(texts):
+            found.append((texts, run_sets(runs[first[texts][:, None] + np.arange(n)], least)))
+    text = np.concatenate([np.repeat(texts, rows.shape[1]) for texts, rows in found])
+    values = np.concatenate([rows.ravel() for _, rows in found])[np.argsort(text, kind="stable")]
+    ends = np.cumsum(np.bincount(text, minlength=len(sizes)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values.view(np.int64)))
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Runs that both texts have in the same order, as a part of all distinct runs of both.
 
@@ -88,7 +126,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     total = len(a) + len(b)
     if len(both) < least * (total - len(both)):
         return 0.0
-    band = total * (1 - least) / (1 + least)
+    band = total * (1 - least) / (1 + least) + 1e-9  # for rounding
     near = np.abs(in_a - in_b) <= band
     places = in_b[near][np.argsort(in_a[near])]
     if len(places) and (np.diff(places) < 0).any():
@@ -102,19 +140,6 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return matched / (total - matched) if total > matched else 1.0
 
 
-def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            runs, sizes = labelled_runs(part.column("text"))
-            rows = sketches(runs, sizes).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * SKETCHES, pa.int32()), pa.array(rows.ravel()))
-            empty = pa.array(sizes == 0)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("digest"), pa.compute.if_else(empty, None, lists)],
-                names=["doc_id", "digest", "sketches"],
-            )
-
-
 def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """Those pairs (src, dst) whose texts are alike enough; each ``dst`` meets its ``src`` in parts of bounded size."""
     parts = F.greatest(F.ceil(F.col("n") / TOGETHER), F.lit(1))
@@ -180,7 +205,7 @@ def _linked_within(texts: DataFrame, groups: DataFrame, least: float) -> DataFra
         .withColumn("part", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .where("parts = 1 or part <> other")  # two parts together also compare each with itself
-        .select("doc_id", "component", "s", "sketch", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        .select("doc_id", "component", "sketch", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     )
 
     def compare(group: pa.Table) -> pa.Table:
@@ -192,7 +217,7 @@ def _linked_within(texts: DataFrame, groups: DataFrame, least: float) -> DataFra
         return pa.table({"src": ids.take(pa.array(pairs[:, 0])), "dst": ids.take(pa.array(pairs[:, 1]))})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(meetings, "doc_id").groupBy("s", "sketch", "i", "j").applyInArrow(compare, f"src {kind}, dst {kind}")
+    return texts.join(meetings, "doc_id").groupBy("sketch", "i", "j").applyInArrow(compare, f"src {kind}, dst {kind}")
 
 
 def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -208,16 +233,25 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     ``doc_id`` forms no class and represents itself.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows = all_sketches(*labelled_runs(part.column("text")), least)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("digest"), rows], names=["doc_id", "digest", "sketches"]
+                )
+
     schema = id_and(docs, "digest string, sketches array<long>")
-    sketched = checkpointed(texts.withColumn("digest", F.md5("text")).mapInArrow(_sketch_rows, schema))
+    sketched = checkpointed(texts.withColumn("digest", F.md5("text")).mapInArrow(sketch, schema))
 
     # Equal texts share one member, and only that one is compared with others.
     owners = sketched.groupBy("digest").agg(F.min("doc_id").alias("owner"))
     owned = checkpointed(sketched.select("doc_id", "digest").join(owners, "digest").select("doc_id", "owner"))
     single = sketched.join(owners.select(F.col("owner").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    found = single.select("doc_id", F.posexplode("sketches").alias("s", "sketch"))
-    shared = found.groupBy("s", "sketch").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    agreed = checkpointed(found.join(shared.drop("n"), ["s", "sketch"]))
+    found = single.select("doc_id", F.explode("sketches").alias("sketch"))
+    shared = found.groupBy("sketch").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    agreed = checkpointed(found.join(shared.drop("n"), "sketch"))
 
     # First each text meets the one that heads most of its sketches.
     heads = agreed.where("doc_id <> head").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n"))
@@ -228,10 +262,10 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     # Then all that agree in a sketch but are in different classes still.
     placed = agreed.join(classes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("s", "sketch").agg(
+    split = placed.groupBy("sketch").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
     )
-    apart = placed.join(split.where("low < high").select("s", "sketch", "n"), ["s", "sketch"])
+    apart = placed.join(split.where("low < high").select("sketch", "n"), "sketch")
     links = links.unionByName(checkpointed(_linked_within(texts, apart, least)))
     classes = connected_components(links).select(F.col("node").alias("owner"), "component")
     class_id = F.coalesce("component", "owner")

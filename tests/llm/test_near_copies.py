@@ -53,6 +53,9 @@ def test_equals_comparing_all_pairs(spark):
     texts += [edited(rng, base, rng.randint(0, 12)) for _ in range(150)]
     passage = prose(rng, 60)
     texts += [f"{prose(rng, 80)} {passage} {prose(rng, 60)}" for _ in range(100)]
+    for length in range(5, 24):  # short ones that differ by a word or two at the ends
+        words = prose(rng, length + 1).split()
+        texts += [" ".join(w) for w in (words, words[1:], ["new", *words[2:]], words[:-2])]
     texts += rng.sample(texts, 40) + ODD_TEXTS + ODD_TEXTS
     rng.shuffle(texts)
     rows = near_copy_classes(documents(spark, texts)).collect()
@@ -60,6 +63,16 @@ def test_equals_comparing_all_pairs(spark):
     assert all(r["representative"] == (r["doc_id"] == r["class_id"]) for r in rows)
 
 
+def test_short_texts_with_one_word_more(spark):
+    rng = random.Random(8)
+    texts = []
+    for length in [8, 9, 10] * 40:
+        words = prose(rng, length + 1, 10**9).split()
+        texts += [" ".join(words), " ".join(words[1:] if rng.random() < 0.5 else words[:-1])]
+    rows = near_copy_classes(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_order_counts():
     rng = random.Random(1)
     first, second = prose(rng, 100), prose(rng, 100)
