@@ -89,14 +89,20 @@ def top_matches(
     Takes ``vec_id`` (a whole number) and ``embedding``; further columns are left
     out. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
     smaller ``vec_id``, and a query with fewer than k others gets them all. Vectors
-    that are null, or hold a null, a non-finite or an over four million large
-    component, take no part, nor does a null ``vec_id``. Vectors only match those of
-    their own length. Rows that share a ``vec_id`` are no matches for each other.
+    that are null, or hold a null or a non-finite component, take no part, nor does a
+    null ``vec_id``. A finite component over four million stops the search with an
+    error, as its scores may not fit a long. Vectors only match those of their own
+    length. Rows that share a ``vec_id`` are no matches for each other.
     """
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST))
+
+    def whole(x: Column) -> Column:
+        too_large = F.raise_error(F.lit(f"A component of an embedding is over {LARGEST:.0f}; its scores may not fit a long."))
+        return F.when(F.abs(x) > LARGEST, too_large).otherwise(F.floor(F.lit(scale) * x.cast("double")).cast("int"))
+
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("int")).alias("v"),
+        F.transform("embedding", whole).alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     )
     n, n_queries = sound.agg(F.count(F.lit(1)), F.count_if("is_query")).first()

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm.neighbours import top_matches
@@ -39,3 +40,9 @@ def test_scores_beyond_the_exact_range_of_doubles(spark):
     whole = [[math.floor(64 * x) for x in v] for v in large]
     best = sorted((-sum(a * b for a, b in zip(whole[0], v, strict=True)), i) for i, v in enumerate(whole) if i)[:20]
     assert sorted((-r["score"], r["vec_id"]) for r in rows) == best
+
+
+def test_too_large_components_are_an_error(spark):
+    df = spark.createDataFrame([(0, [1.0], 0), (1, [5e6], 0), (2, [2.0], 0)], SCHEMA)
+    with pytest.raises(Exception, match="over 4000000"):
+        top_matches(df, F.col("vec_id") == 0).collect()
