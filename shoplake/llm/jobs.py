@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import (
     boilerplate,
+    byte_pairs,
     mixing,
     near_copies,
     neighbours,
@@ -36,6 +37,17 @@ def subword_tokens(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level BPE ids of every document, their number and digest, and the digest of the bytes they decode to."""
+    encoded = byte_pairs.encode_and_decode(read_table(prepare(spark), root, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Credentials found in every document: counts by pattern, and all spans with those of learned formats."""
     found = secrets.find_secrets(read_table(prepare(spark), root, "documents"))
