@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|textarea|title|svg|iframe|select"
+HIDDEN = frozenset("script style noscript template textarea title svg iframe select".split())
 #: Elements that don't end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -33,18 +33,19 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that end when another one of their kind begins.
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
-TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>"""  # a self-closed svg holds nothing
-    rf"|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
-    re.S | re.I,
-)
+#: Elements nested deeper than this count as neighbours, as in browsers.
+DEEPEST = 512
+
+MARKUP = re.compile(r"<(?:(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)|(?P<comment>!--)|[!?/])")
+#: What follows a tag's name, up to its end. Quotes only count right behind an equals sign.
+ATTRIBUTES = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Block(NamedTuple):
     text: str
-    around: tuple[str, ...]  # features of the elements that hold it, outermost first
+    around: tuple[str, ...]  # features of the elements that hold it, each once, outermost first
+    holder: str  # the innermost of these elements
     linked: int  # characters inside links
 
 
@@ -55,10 +56,40 @@ def _element(tag: str, rest: str) -> tuple[str, ...]:
     return (f"<{tag}>", *sorted(words))
 
 
+def markup_of(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, tag, "/" for an end tag, and attributes of all markup, read once from front to back.
+
+    Comments and elements that are never text have no tag. Where a tag doesn't end, the
+    rest of the page holds no markup.
+    """
+    at = 0
+    while m := MARKUP.search(page, at):
+        if m["tag"]:
+            rest = ATTRIBUTES.match(page, m.end())
+            if not rest:
+                return
+            tag, at = m["tag"].lower(), rest.end()
+            if tag in HIDDEN:
+                if not m["end"] and not (tag == "svg" and page[at - 2] == "/"):  # a self-closed svg holds nothing
+                    closing = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, at)
+                    at = closing.start() if closing else len(page)
+                yield m.start(), at, "", "", ""
+            else:
+                yield m.start(), at, tag, m["end"], page[m.end() : at - 1]
+            continue
+        close = "-->" if m["comment"] else ">"
+        end = page.find(close, m.end() - 2 if m["comment"] else m.end())
+        if end < 0 and not m["comment"]:
+            return
+        at = len(page) if end < 0 else end + len(close)
+        yield m.start(), at, "", "", ""
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's stretches of text between the ends of block elements, with white space made single."""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    tags: list[str] = []  # of the elements around, outermost first, with all features up to each
+    around: list[tuple[str, ...]] = [()]
     parts: list[str] = []
     links, linked, at = 0, 0, 0
 
@@ -66,35 +97,36 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, tuple(f for _, names in stack for f in names), linked))
+            found.append(Block(text, around[-1], f"<{tags[-1]}>" if tags else "", linked))
         parts.clear()
         linked = 0
 
-    for m in TOKEN.finditer(page):
-        if m.start() > at:
-            parts.append(page[at : m.start()])
-            linked += links and m.start() - at
-        at = m.end()
-        tag = (m["tag"] or "").lower()
+    for start, end, tag, closes, rest in markup_of(page):
+        if start > at:
+            parts.append(page[at:start])
+            linked += links and start - at
+        at = end
         if not tag:
             continue
         if tag in INLINE:
             if tag == "a":
-                links = not m["end"]
+                links = not closes
             elif tag == "br":
                 parts.append(" ")
             continue
         end_block()
         links = 0
-        if m["end"]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+        if closes:
+            if tag in tags:
+                depth = len(tags) - 1 - tags[::-1].index(tag)
+                del tags[depth:], around[depth + 1 :]
         elif tag not in EMPTY:
-            if stack and stack[-1][0] in CLOSED_BY_NEXT.get(tag, "").split():
-                stack.pop()
-            stack.append((tag, _element(tag, m["rest"])))
+            if tags and (tags[-1] in CLOSED_BY_NEXT.get(tag, "").split() or len(tags) == DEEPEST):
+                tags.pop()
+                around.pop()
+            new = [f for f in _element(tag, rest) if f not in around[-1]]
+            tags.append(tag)
+            around.append((*around[-1], *new) if new else around[-1])
     parts.append(page[at:])
     end_block()
     return found
@@ -105,12 +137,10 @@ def features(blocks: Sequence[Block]) -> list[tuple[str, ...]]:
     seen = []
     for i, b in enumerate(blocks):
         words = b.text.count(" ") + 1
-        own = b.around[::-1]
-        holder = next((f for f in own if f[0] == "<"), "")
         seen.append(
             (
-                *dict.fromkeys(b.around),
-                f"in {holder}",
+                *b.around,
+                f"in {b.holder}",
                 f"words {min(7, int(math.log2(words)))}",
                 f"links {min(3, 4 * b.linked // (len(b.text) + 1))}",
                 f"ends {b.text[-1] if b.text[-1] in '.!?:|' else ''}",

@@ -1,8 +1,11 @@
+import itertools
 import random
+import time
 
+import numpy as np
 import pytest
 
-from shoplake.llm.pages import blocks_of, extract_text, labelled_blocks, labelled_page, train
+from shoplake.llm.pages import PageField, blocks_of, extract_text, labelled_blocks, labelled_page, train
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -61,3 +64,32 @@ def test_all_class_words_of_an_element_count():
     utilities = " ".join(f"{a}{b}" for a in "abcde" for b in "lmnopq")
     (block,) = blocks_of(f'<div class="{utilities} sponsored widget">Buy this.</div>')
     assert {"sponsored", "widget", "al", "eq"} <= set(block.around)
+
+
+def test_quotes_only_count_behind_an_equals_sign():
+    page = """<p title=it's>One.</p><p "x>Two.</p><p title = 'a > b'>Three.</p><p title="open>Four.</p>"""
+    assert [b.text for b in blocks_of(page)] == ["One.", "Two.", "Three.", "Four."]
+
+
+@pytest.mark.parametrize("piece", ["a <b ", '<a b=">" ', "<script ", "a<svg x='", "<div>a", "<div></x>", "<p title=it's>", "<!-- "])
+def test_a_large_page_of_broken_markup_takes_seconds(piece):
+    start = time.process_time()
+    blocks = blocks_of(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 60  # a second or two on a free machine; hours if time grew with the square
+    if piece == "a <b ":
+        assert [b.text for b in blocks] == [(piece * 200_000).strip()]
+
+
+def test_decoding_finds_the_likeliest_of_all_labellings():
+    rng = random.Random(3)
+    field = PageField()
+    field.weights = {f"f{i}": rng.gauss(0, 2) for i in range(12)}
+    field.moves = np.array([[rng.gauss(0, 2) for _ in "01"] for _ in "01"])
+    for n in range(9):
+        seen = [tuple(rng.sample(sorted(field.weights), 3)) for _ in range(n)]
+
+        def score(labels, seen=seen):
+            own = sum(field.weights[f] for block, label in zip(seen, labels, strict=True) if label for f in block)
+            return own + sum(field.moves[a, b] for a, b in zip(labels, labels[1:], strict=False))
+
+        assert score(field.decode(seen)) == pytest.approx(max(map(score, itertools.product((0, 1), repeat=n))))
