@@ -10,13 +10,14 @@ the full one. Only there is it settled which occurrence comes first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.texts import id_and, mixed, slices, window_hashes, word_hashes
+from shoplake.llm.texts import checkpointed, id_and, mixed, slices, window_hashes, word_hashes
 
 TOP = np.iinfo(np.uint64).max
 
@@ -69,32 +70,50 @@ class _Windows:
         return inner + np.repeat(self.first, sizes)
 
 
-def _rows_of(ids: pa.Array, windows: _Windows, keys: np.ndarray, chosen: np.ndarray, last: bool) -> pa.RecordBatch:
+def _digests(texts: pa.StringArray, doc: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """96 bits for the words of each window, so that in effect only equal words share them."""
+    found, words, current = [], [], -1
+    for d, a in zip(doc.tolist(), at.tolist(), strict=True):
+        if d != current:
+            words, current = texts[d].as_py().encode().split(), d
+        found.append(blake2b(b" ".join(words[a : a + length]), digest_size=12).digest())
+    return np.frombuffer(b"".join(found), [("key", "<i8"), ("more", "<i4")])
+
+
+def _rows_of(part: pa.RecordBatch, windows: _Windows, keys: np.ndarray, chosen: np.ndarray, last: bool) -> pa.RecordBatch:
     """One row per chosen window, save that copies within the batch are settled here.
 
     Only the first copy keeps its key. The others repeat for certain; they go
     by a key of their own, so no key has more rows than there are batches.
     """
     at = np.flatnonzero(chosen)
-    key = keys[at]
-    turn = np.argsort(key, kind="stable")
-    same = np.concatenate(([False], key[turn][1:] == key[turn][:-1])) if len(at) else np.zeros(0, bool)
-    later = np.zeros(len(at), bool)
-    later[turn] = same
+    doc = windows.text[at]
+    inner = (at - windows.first[doc]).astype(np.int32)
+    key, more = keys[at].view(np.int64), np.zeros(len(at), np.int32)
+    if last:
+        digests = _digests(part.column("text"), doc, inner, windows.full)
+        key, more = digests["key"], digests["more"]
+    turn = np.lexsort((more, key))
+    same = np.zeros(len(at), bool)
+    same[1:] = (key[turn][1:] == key[turn][:-1]) & (more[turn][1:] == more[turn][:-1])
+    # A row that is given twice isn't later than itself.
+    lead, ids = np.empty(len(at), int), part.column("doc_id").dictionary_encode().indices.to_numpy()[doc]
+    lead[turn] = turn[np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))]
+    later = (lead != np.arange(len(at))) & ((ids != ids[lead]) | (inner != inner[lead]))
     settled = later.copy()
     if not last:
         leads = turn[:-1][same[1:]]
         settled[leads] = True
-    key = np.where(later, mixed(key + at.astype(np.uint64)), key)
-    doc = windows.text[at]
+    own = mixed(key.view(np.uint64) + at.astype(np.uint64)).view(np.int64)
     return pa.RecordBatch.from_arrays(
         [
-            ids.take(pa.array(doc)),
-            pa.array((at - windows.first[doc]).astype(np.int32)),
+            part.column("doc_id").take(pa.array(doc)),
+            pa.array(inner),
             pa.array(settled),
-            pa.array(key.view(np.int64)),
+            pa.array(np.where(later, own, key)),
+            pa.array(more),
         ],
-        names=["doc_id", "at", "settled", "key"],
+        names=["doc_id", "at", "settled", "key", "more"],
     )
 
 
@@ -110,20 +129,21 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     Takes ``doc_id`` and ``text``; further columns are left out. Returns ``doc_id``,
     ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by one space;
     one row for each given row. A null text counts as empty; texts shorter than a
-    window stay whole. Rows that share a ``doc_id`` count as one document, whose
-    text should be the same; a null ``doc_id`` is never earlier nor later than others,
-    so its text stays whole.
+    window stay whole. Rows that share ``doc_id`` and text count as one document. Where
+    a ``doc_id`` has different texts, or is null, its texts are never earlier nor later than
+    others, so they stay whole.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    spread, apart = texts.where("doc_id is not null"), texts.where("doc_id is null")
+    digest = F.md5("text")
+    several = checkpointed(spread.groupBy("doc_id").agg((F.min(digest) < F.max(digest)).alias("differ")).where("differ").select("doc_id"))
+    if not several.isEmpty():
+        apart = apart.unionByName(spread.join(several, "doc_id", "left_semi"))
+        spread = spread.join(several, "doc_id", "left_anti")
     # Copies of a whole text repeat its first one throughout; only first ones are searched.
-    firsts = (
-        docs.groupBy(F.md5("text"), F.length("text"))
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", F.lit(True).alias("first"))
-    )
-    # With the same filter before each join, the texts are shuffled once and read again by all levels.
-    spread = texts.where("doc_id is not null")
-    hit_schema = id_and(docs, "at int, settled boolean, key long")
+    # All levels join the same rows, so the texts are shuffled once and read again.
+    firsts = spread.groupBy(digest, F.length("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(True).alias("first"))
+    hit_schema = id_and(docs, "at int, settled boolean, key long, more int")
 
     def level(known: DataFrame, length: int, before: int | None) -> DataFrame:
         """Places of windows of ``length`` words that repeat, among the windows that survived ``before``."""
@@ -137,10 +157,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
                     if before:
                         among = windows.still_in(before, windows.places(part.column("at")))
                     keys, chosen = windows.standing(length, among)
-                    yield _rows_of(part.column("doc_id"), windows, keys, chosen, length == window)
+                    yield _rows_of(part, windows, keys, chosen, length == window)
 
         rows = known.mapInArrow(emit, hit_schema)
-        copies = Window.partitionBy("key")
+        copies = Window.partitionBy("key", "more")
         if length < window:
             again = F.col("settled") | (F.count(F.lit(1)).over(copies) > 1)
         else:
@@ -183,5 +203,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
 
     whole = spread.join(found, "doc_id", "left").join(firsts, "doc_id", "left")
     whole = whole.select("doc_id", "text", "at", F.col("first").isNotNull().alias("first"))
-    nameless = texts.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<int>").alias("at"), F.lit(True).alias("first"))
-    return whole.unionByName(nameless).mapInArrow(cut, id_and(docs, "n_words long, n_removed long, kept string"))
+    apart = apart.select("doc_id", "text", F.lit(None).cast("array<int>").alias("at"), F.lit(True).alias("first"))
+    return whole.unionByName(apart).mapInArrow(cut, id_and(docs, "n_words long, n_removed long, kept string"))

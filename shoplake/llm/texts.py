@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 2**64))
+#: Longest words, in bytes, that are hashed as a polynomial. Long ones can be built to share its value.
+_LONG = 64
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -101,6 +104,8 @@ def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     begins[edges], stops[edges - 1] = inside[edges], inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     hashes = span_hashes(raw.astype(np.uint64) + np.uint64(1), starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG).tolist():
+        hashes[i] = int.from_bytes(blake2b(raw[starts[i] : ends[i]], digest_size=8).digest(), "little")
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 

@@ -42,3 +42,22 @@ def test_no_rows_and_null_ids(spark):
     text = prose(random.Random(1), 30)
     rows = remove_repeats(spark.createDataFrame([(None, text), (None, text)], "doc_id long, text string")).collect()
     assert [r["n_removed"] for r in rows] == [0, 0]
+
+
+def test_words_with_one_polynomial_hash_are_told_apart(spark):
+    # Two words of 2048 letters whose polynomial hashes agree for every odd base, made up for the test.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    start = prose(random.Random(8), 19)
+    texts = [f"{start} {w}" for w in words]
+    assert removed(remove_repeats(documents(spark, texts))) == expected(texts)
+
+
+def test_repeated_rows_and_ids(spark):
+    rng = random.Random(9)
+    one, other, third = (prose(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, one), (2, other), (2, third), (3, f"{one} {other}"), (4, other), (4, other)]
+    for parts in (1, 5):
+        df = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        got = sorted((r.doc_id, r.n_removed, r.n_words) for r in remove_repeats(df).collect())
+        assert got == [(1, 0, 60), (1, 0, 60), (2, 0, 60), (2, 0, 60), (3, 60, 120), (4, 60, 60), (4, 60, 60)]
