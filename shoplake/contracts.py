@@ -175,8 +175,8 @@ _TYPES = {
 }
 
 
-def _schema(spec: str) -> T.StructType:
-    """Schema from 'name type, ...' text, for the flat types silver and gold use."""
+def schema_of(spec: str) -> T.StructType:
+    """Schema from 'name type, ...' text, for the flat types of the written tables."""
     fields = []
     for item in spec.split(","):
         name, type_name = item.split()
@@ -185,24 +185,24 @@ def _schema(spec: str) -> T.StructType:
 
 
 SILVER_SCHEMAS = {
-    "products": _schema(
+    "products": schema_of(
         "product_id string, sku string, name string, brand string, category string, "
         "price double, currency string, inventory int, is_active boolean, "
         "last_updated_utc timestamp, ingest_date date"
     ),
-    "events": _schema(
+    "events": schema_of(
         "event_id string, event_ts_utc timestamp, event_type string, ingest_ts_utc timestamp, "
         "product_id string, user_id string, browser string, campaign string, device string, "
         "experiment_variant string, order_id string, order_value_usd double, referrer string, "
         "ingest_date date"
     ),
-    "reviews": _schema(
+    "reviews": schema_of(
         "review_id string, product_id string, user_id string, rating double, review_text string, "
         "review_ts_utc timestamp, ingest_ts_utc timestamp, ingest_date date"
     ),
 }
 
-GOLD_SCHEMA = _schema(
+GOLD_SCHEMA = schema_of(
     "product_id string, name string, brand string, category string, total_views bigint, "
     "total_orders bigint, total_revenue double, avg_rating double, review_count bigint, "
     "ingest_date date"

@@ -14,6 +14,7 @@ from shoplake.operators import (
     catalogue,
     clickstream,
     graph,
+    purchases,
     quality,
     reviews,
     rollups,
@@ -349,3 +350,31 @@ def partition_inventory(spark: SparkSession, root: str, tables: list[str] | None
     prepare(spark)
     names = tables or ["bronze_products", "bronze_events", "bronze_reviews", "landing_lines", "missing_table"]
     return quality.partition_inventory(spark, {n: f"{root.rstrip('/')}/{n}.parquet" for n in names})
+
+
+# Purchases in time.
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue of each sales day as known on every later arrival day."""
+    return purchases.revenue_restatements(_events(spark, root))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of buyers per category and day who bought the same product again within seven days."""
+    return purchases.repeat_purchase_rate(_events(spark, root), _products(spark, root))
+
+
+def review_response_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from a buyer's first purchase of a product to their first review of it, per product."""
+    return purchases.review_response_lag(_events(spark, root), _reviews(spark, root))
+
+
+def stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Days that each listed product's stock lasts at the rate of sale of the last seven days."""
+    return purchases.stock_cover(_products(spark, root), _events(spark, root))
+
+
+def session_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sessions with a purchase, per day and device."""
+    return clickstream.session_conversion(_events(spark, root))

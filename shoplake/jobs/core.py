@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.contracts import GOLD_SCHEMA
-from shoplake.plans import serving
+from shoplake.operators import purchases
+from shoplake.operators.purchases import PURCHASE_FACTS_SCHEMA
+from shoplake.plans import serving, upkeep
 from shoplake.plans.lake import (
     SOURCES,
     Lake,
@@ -26,9 +28,10 @@ from shoplake.plans.lake import (
     rows_by_ingest_date,
     run_days,
     silver_frame,
+    without_erased,
 )
 from shoplake.session import new_workspace, prepare
-from shoplake.sources.storage import create_table, overwrite_day
+from shoplake.sources.storage import create_table, overwrite_day, overwrite_days, read_days
 from shoplake.sources.tables import as_date
 
 
@@ -182,8 +185,7 @@ def publish_single_date(spark: SparkSession, root: str, target: str | None = Non
     days = landed_days(spark, root)
     run_days(spark, root, lake, days)
     create_table(spark, lake.serving, GOLD_SCHEMA)
-    for day in days:
-        serving.publish_dates(read_gold(spark, lake, day, day), lake.serving, [day])
+    serving.publish_dates(read_gold(spark, lake), lake.serving, days)
     return rows_by_ingest_date(serving.read_serving(spark, lake.serving))
 
 
@@ -202,5 +204,53 @@ def overwrite_day_partition(
     days = landed_days(spark, root, sources=("events",))
     build_silver(spark, root, lake, "events", days)
     for d in [as_date(day)] if day else days[-1:]:
-        overwrite_day(silver_frame(spark, root, "events", d, d), lake.silver("events"), d)
+        rows = without_erased(spark, lake, silver_frame(spark, root, "events", d, d))
+        overwrite_day(rows, lake.silver("events"), d)
     return read_silver(spark, lake, "events")
+
+
+def purchase_facts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Purchases with their product's catalogue row as of the purchase, written per arrival day and read back."""
+    lake = _lake(spark, target, "purchase-facts")
+    create_table(spark, lake.purchases, PURCHASE_FACTS_SCHEMA)
+    facts = purchases.purchase_facts(silver(spark, root, "events"), silver(spark, root, "products"))
+    overwrite_days(facts, lake.purchases, landed_days(spark, root, sources=("events",)))
+    return read_days(spark, lake.purchases, PURCHASE_FACTS_SCHEMA)
+
+
+def sql_serving_tables(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    name: str = "product_metrics_p",
+    view: str = "v_product_metrics_latest",
+) -> DataFrame:
+    """Gold as a table that SQL knows by name, loaded one date at a time, and a view of its newest date.
+
+    The view is made once, after the first load, and follows all later ones.
+    """
+    lake = _lake(spark, target, "sql-tables")
+    days = landed_days(spark, root)
+    run_days(spark, root, lake, days)
+    create_table(spark, lake.serving, GOLD_SCHEMA)
+    serving.name_table(spark, lake.serving, name)
+    for day in days:
+        serving.load_date(read_gold(spark, lake, day, day), name, day)
+        serving.name_latest(spark, name, view)
+    return serving.totals_by_name(spark, [name, view]) if days else serving.totals_by_name(spark, [name])
+
+
+def catch_up_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Bring the lake in ``target`` up to date: build new days, rebuild changed ones, leave the others."""
+    return upkeep.refresh_changed_days(spark, root, _lake(spark, target, "catch-up"))
+
+
+def user_erasure(spark: SparkSession, target: str, users: list[str]) -> DataFrame:
+    """Erase users from the lake in ``target`` for good and rebuild the metrics of the days they touched."""
+    asked = spark.createDataFrame([(user,) for user in users], "user_id string")
+    return upkeep.erase_users(spark, _lake(spark, target, "erasure"), asked)
+
+
+def compact_lake(spark: SparkSession, target: str, target_size: int = 128 * 1024 * 1024) -> DataFrame:
+    """Merge the small files of each day of the lake in ``target``, without changing any row."""
+    return upkeep.compact(spark, _lake(spark, target, "compact"), target_size)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.contracts import CONTRACTS, DAY, EVENTS, SILVER_SCHEMAS
 from shoplake.operators import landing
 from shoplake.operators.cleaning import clean
+from shoplake.operators.fingerprints import changed_days
 from shoplake.plans.lake import Lake, read_silver
 from shoplake.session import new_workspace, prepare
 from shoplake.sources.storage import create_table, overwrite_days
@@ -62,13 +63,23 @@ def land_bronze_jsonl(spark: SparkSession, root: str, overwrite: bool = False) -
 def land_jsonl_folders(
     spark: SparkSession, root: str, target: str, sources: tuple[str, ...]
 ) -> str:
-    """Land those days of the given sources that ``target`` lacks, as JSON Lines; returns ``target``."""
+    """Land all rows of the given sources that ``target`` lacks, as JSON Lines; returns ``target``.
+
+    Rows that came later for a day that has landed before go to further files of that day.
+    """
     prepare(spark)
     frames = {}
     for source in sources:
-        rows = read_bronze(spark, root, source)
-        landed = landing.landed_already(rows, f"{target.rstrip('/')}/source={source}")
-        frames[source] = rows.where(~F.col(DAY).isin(*landed)) if landed else rows
+        rows, folder = read_bronze(spark, root, source), f"{target.rstrip('/')}/source={source}"
+        landed = landing.landed_already(rows, folder)
+        if landed:
+            before = read_landed(spark, target, source).select(rows.columns)
+            late = changed_days(rows.where(F.col(DAY).isin(*landed)), before)
+            if late:
+                new = rows.where(F.col(DAY).isin(*late)).exceptAll(before.where(F.col(DAY).isin(*late)))
+                new.write.mode("append").partitionBy(DAY).json(folder)
+            rows = rows.where(~F.col(DAY).isin(*landed))
+        frames[source] = rows
     landing.land_jsonl(spark, frames, target)
     return target
 

@@ -136,8 +136,8 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def user_sessions(events: DataFrame) -> DataFrame:
-    """Sessions of each user: runs of events with gaps of at most thirty minutes.
+def session_buckets(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A user's events by half hour, and a summary of each half hour with the number of its session.
 
     Events are summarised per (user, 30-minute bucket). Two events in one
     bucket are less than thirty minutes apart, so a session can only start at
@@ -154,12 +154,19 @@ def user_sessions(events: DataFrame) -> DataFrame:
         F.count("*").alias("_events"),
         count_events("view").alias("_views"),
         count_events("purchase").alias("_purchases"),
+        F.min(F.when(F.col("device").isNotNull(), F.struct("event_ts_utc", "device"))).alias("_device"),
     )
     order = Window.partitionBy(USER).orderBy("_b")
     gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(order))
     starts = buckets.withColumn(
         "_start", F.when(gap.isNull() | (gap > SESSION_GAP_SECONDS * 1_000_000), 1).otherwise(0)
     ).withColumn("session_seq", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return timed, starts
+
+
+def user_sessions(events: DataFrame) -> DataFrame:
+    """Sessions of each user: runs of events with gaps of at most thirty minutes."""
+    timed, starts = session_buckets(events)
     sessions = starts.groupBy(USER, "session_seq").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
@@ -329,3 +336,20 @@ def session_purchase_rate(events: DataFrame) -> DataFrame:
         "session_day", "sessions", "buying_sessions",
         ratio("buying_sessions", "sessions").alias("purchase_rate"), "mean_events",
     )
+
+
+def session_conversion(events: DataFrame) -> DataFrame:
+    """Per UTC day of session start and device: sessions, those with a purchase, and their share.
+
+    A session belongs to the device of its earliest event that names one.
+    """
+    _, starts = session_buckets(events)
+    sessions = starts.groupBy(USER, "session_seq").agg(
+        F.to_date(F.min("_first")).alias("session_date"),
+        F.min("_device").getField("device").alias("device"),
+        F.sum("_purchases").alias("_purchases"),
+    )
+    g = sessions.groupBy("session_date", "device").agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("_purchases") > 0).alias("converted")
+    )
+    return g.withColumn("conversion", ratio("converted", "sessions"))

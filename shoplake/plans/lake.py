@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Lake:
-    """Locations of the silver, gold and serving tables under one root folder."""
+    """Locations of the written tables under one root folder."""
 
     root: str
 
@@ -43,6 +44,27 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root.rstrip('/')}/gold/product_metrics"
 
+    @property
+    def purchases(self) -> str:
+        return f"{self.root.rstrip('/')}/gold/purchase_facts"
+
+    @property
+    def erased_users(self) -> str:
+        return f"{self.root.rstrip('/')}/upkeep/erased_users"
+
+    @property
+    def built_from(self) -> str:
+        return f"{self.root.rstrip('/')}/upkeep/built_from"
+
+    @property
+    def gold_due(self) -> str:
+        return f"{self.root.rstrip('/')}/upkeep/gold_due"
+
+    def copy_of(self, table: str) -> str:
+        """Where new rows of a table wait while they replace old ones."""
+        root = self.root.rstrip("/")
+        return f"{root}/upkeep/copies/{table.removeprefix(root).strip('/')}"
+
     @property
     def serving(self) -> str:
         return f"{self.root.rstrip('/')}/serving/product_metrics_p"
@@ -85,13 +107,30 @@ def landed_days(
     return sorted(r[0] for r in union.distinct().collect() if r[0] is not None)
 
 
+def read_if_there(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A table of the lake, or no rows if nothing has been written to it yet."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def without_erased(spark: SparkSession, lake: Lake, silver: DataFrame) -> DataFrame:
+    """Silver rows without those of users whom the lake has been asked to erase."""
+    if "user_id" not in silver.columns:
+        return silver
+    return silver.join(read_if_there(spark, lake.erased_users, "user_id string"), "user_id", "left_anti").select(silver.columns)
+
+
 def build_silver(
     spark: SparkSession, bronze_root: str, lake: Lake, source: str, days: list[dt.date], fmt: str = "parquet"
 ) -> list[tuple]:
     """Rewrite the silver partitions of the given days for one source.
 
     Returns and logs, per day, the rows landed, dropped for a missing key,
-    removed as duplicates and kept. Landed rows are counted by one more scan
+    removed as duplicates or as an erased user's, and kept. Landed rows are counted by one more scan
     that reads the key columns alone, written rows from the file footers.
     """
     contract = CONTRACTS[source]
@@ -100,7 +139,7 @@ def build_silver(
         create_table(spark, lake.silver(source), SILVER_SCHEMAS[source])
         return []
     landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1], fmt).where(F.col(DAY).isin(*wanted))
-    overwrite_days(clean(landed, contract), lake.silver(source), wanted)
+    overwrite_days(without_erased(spark, lake, clean(landed, contract)), lake.silver(source), wanted)
     keyed = reduce(and_, (F.col(c).isNotNull() for c in contract.required))
     arrived = landed.groupBy(DAY).agg(F.count("*"), F.count_if(~keyed)).orderBy(DAY).collect()
     kept = rows_by_day(read_silver(spark, lake, source, wanted[0], wanted[-1]))

@@ -10,6 +10,7 @@ loaded dates (keeping history).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +49,49 @@ def publish_replace(gold_day: DataFrame, table: str, name: str | None = None) ->
         register_table(gold_day.sparkSession, table, name)
 
 
-def register_table(spark: SparkSession, table: str, name: str) -> None:
-    """List the stored table in the catalogue as ``name``, and its newest date as ``<name>_latest``.
-
-    A name that is listed already keeps its folder; only its dates are brought up to date.
-    """
-    if not spark.catalog.tableExists(name):
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({DAY}) LOCATION '{table}'")
+def name_table(spark: SparkSession, table: str, name: str) -> None:
+    """List the stored table in the catalogue as ``name``, whichever folder had that name before."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    if spark.catalog.tableExists(name):
+        known = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if known.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} is a table of its own, not a name for a stored one")
+        if known["Location"].rstrip("/") != folder.rstrip("/"):
+            spark.sql(f"DROP TABLE {name}")  # only the name goes; the files of an external table stay
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({DAY}) LOCATION '{folder}'")
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def name_latest(spark: SparkSession, name: str, view: str) -> None:
+    """List a view of the named table's newest date. It finds that date whenever it is read."""
     newest = f"SELECT max({DAY}) FROM {name}"
-    spark.sql(f"CREATE OR REPLACE VIEW {name}_latest AS SELECT * FROM {name} WHERE {DAY} = ({newest})")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT * FROM {name} WHERE {DAY} = ({newest})")
+
+
+def register_table(spark: SparkSession, table: str, name: str) -> None:
+    """List the stored table in the catalogue as ``name``, and its newest date as ``<name>_latest``."""
+    name_table(spark, table, name)
+    name_latest(spark, name, f"{name}_latest")
+
+
+def load_date(gold: DataFrame, name: str, day: dt.date) -> None:
+    """Replace one date of a named table with the gold rows of that date, sorted by product."""
+    columns = ", ".join(c for c in GOLD_SCHEMA.fieldNames() if c != DAY)
+    rows = clustered(gold.where(F.col(DAY) == F.lit(day)))
+    gold.sparkSession.sql(f"INSERT OVERWRITE {name} PARTITION ({DAY} = DATE'{day}') SELECT {columns} FROM {{rows}}", rows=rows)
+
+
+def totals_by_name(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Rows and totals per ingest date that each table or view shows under its name."""
+    shown = [
+        spark.table(name).groupBy(F.lit(name).alias("object_name"), DAY).agg(
+            F.count("*").alias("row_count"), *(F.sum(c).alias(c) for c in ("total_views", "total_orders", "total_revenue"))
+        )
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, shown)
 
 
 def publish_dates(gold: DataFrame, table: str, days: list[dt.date]) -> None:

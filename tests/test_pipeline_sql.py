@@ -68,6 +68,13 @@ CASES = [
     ("schema_drift_report", analytics.schema_drift_report),
     ("session_purchase_rate", analytics.session_purchase_rate),
     ("catalogue_coverage", analytics.catalogue_coverage),
+    ("purchase_facts", core.purchase_facts),
+    ("sql_serving_tables", core.sql_serving_tables),
+    ("revenue_restatements", analytics.revenue_restatements),
+    ("repeat_purchase_rate", analytics.repeat_purchase_rate),
+    ("review_response_lag", analytics.review_response_lag),
+    ("stock_cover", analytics.stock_cover),
+    ("session_conversion", analytics.session_conversion),
     ("silver_events", streams.streaming_silver_events),
     ("streaming_hourly_event_counts", streams.streaming_hourly_event_counts),
     ("gold_product_metrics", streams.streaming_product_metrics),
