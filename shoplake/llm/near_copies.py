@@ -2,17 +2,16 @@
 
 A text is seen as its runs of five words, each labelled with how often it came
 before. Each sketch takes the few runs with the smallest hashes and keeps them in
-text order, so it only agrees for texts that share most runs in the same order.
-Short texts have too few runs for that to leave any out. Their sketches are instead
-sets of three runs, chosen so that near copies always have such a set in common.
-Texts that agree in a sketch are aligned, and linked if the aligned runs make up
-at least the wanted part of all runs of both.
+text order, so it only agrees for texts that share many runs in the same order.
+Short texts have few runs, so they also get sets of three runs, chosen so that texts
+with four fifths of their runs in common always have such a set in common.
+Texts that agree in a sketch are aligned word by word, and linked if at least the
+wanted part of the longer one's words is matched.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -25,11 +24,12 @@ from shoplake.llm.texts import checkpointed, id_and, mixed, slices, span_hashes,
 from shoplake.operators.graph import connected_components
 
 RUN = 5
-#: Smallest runs that make up a sketch, and sketches of each text. Texts with four fifths
-#: of their runs in common miss each other in all sketches once in 5000 times if they are
-#: long, and once in 650 times if they have 16 and 20 runs.
-KEPT, SKETCHES = 6, 28
-#: Most runs of a text that sets of runs stand for, and runs in such a set. No two of these texts miss each other.
+#: Smallest runs that make up a sketch, and sketches of each text. Each changed word breaks up
+#: to five runs: of long texts with 5 words in 100 changed, hardly any pair is missed, with 8 about
+#: one in ten, with 10 one in four.
+KEPT, SKETCHES = 4, 40
+#: Most runs of a text that gets sets of runs, and runs in such a set. No two of these texts with
+#: four fifths of their runs in common miss each other.
 FEW, SET = 19, 3
 #: Texts compared with one representative in one task, and texts of one sketch compared with each other.
 TOGETHER, MUTUAL = 256, 500
@@ -46,6 +46,11 @@ def labelled_runs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(sizes)), runs)
     begin = np.repeat(first - (np.cumsum(runs) - runs), runs) + np.arange(len(text))
     hashes = span_hashes(words, begin, np.minimum(begin + RUN, (first + sizes)[text]))
+    return made_distinct(hashes, text), runs
+
+
+def made_distinct(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The hashes, changed where one comes again within a text, by how often it came before."""
     own = mixed(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     turn = np.argsort(own, kind="stable")
     same = own[turn][1:] == own[turn][:-1]
@@ -55,7 +60,7 @@ def labelled_runs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         before = np.empty(len(turn), np.uint64)
         before[turn] = place - np.maximum.accumulate(np.where(fresh, place, 0))
         hashes = np.where(before > 0, mixed(hashes + before), hashes)
-    return hashes, runs
+    return hashes
 
 
 def sketches(runs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -101,9 +106,9 @@ def run_sets(runs: np.ndarray, least: float) -> np.ndarray:
 
 
 def all_sketches(runs: np.ndarray, sizes: np.ndarray, least: float) -> pa.ListArray:
-    """The sketches of each text, of either kind or, for lengths between, of both; none for a text without words."""
+    """The sketches of each text, and its sets of runs if it is short; none for a text without words."""
     first = np.cumsum(sizes) - sizes
-    longer = np.flatnonzero(sizes > least * FEW)  # others have near copies only among texts with few runs
+    longer = np.flatnonzero(sizes > KEPT)  # with fewer runs, all sketches would be the same
     found = [(longer, sketches(runs, sizes)[longer])]
     for n in range(1, FEW + 1):
         texts = np.flatnonzero(sizes == n)
@@ -115,29 +120,37 @@ def all_sketches(runs: np.ndarray, sizes: np.ndarray, least: float) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Runs that both texts have in the same order, as a part of all distinct runs of both.
+def are_alike(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether an alignment matches at least ``least`` of the longer text's words, in their order.
 
-    Runs are distinct within a text, so the best alignment is the longest ascending
-    series of places. Places further apart than a share of ``least`` allows can't be
-    part of it. Returns 0 where even all common runs are too few.
+    The texts are given as word hashes. Matches further from the diagonal than the words
+    that may stay unmatched can't be part of such an alignment, so only a band is searched.
     """
-    both, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    total = len(a) + len(b)
-    if len(both) < least * (total - len(both)):
-        return 0.0
-    band = total * (1 - least) / (1 + least) + 1e-9  # for rounding
-    near = np.abs(in_a - in_b) <= band
-    places = in_b[near][np.argsort(in_a[near])]
-    if len(places) and (np.diff(places) < 0).any():
-        tails: list[int] = []
-        for p in places.tolist():
-            at = bisect_left(tails, p)
-            tails[at : at + 1] = [p]
-        matched = len(tails)
-    else:
-        matched = len(places)
-    return matched / (total - matched) if total > matched else 1.0
+    longest = max(len(a), len(b))
+    needed = math.ceil(least * longest - 1e-9)  # for rounding
+    band = longest - needed
+    for _ in range(2):  # equal words at the start, then at the end
+        n = min(len(a), len(b))
+        differ = np.flatnonzero(a[:n] != b[:n])
+        n = int(differ[0]) if len(differ) else n
+        a, b, needed = a[n:][::-1], b[n:][::-1], needed - n
+    if needed <= 0:
+        return True
+    (words, times), (others, other_times) = (np.unique(x, return_counts=True) for x in (a, b))
+    _, at, other_at = np.intersect1d(words, others, assume_unique=True, return_indices=True)
+    if np.minimum(times[at], other_times[other_at]).sum() < needed:
+        return False
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    # The bits that are 0 in the end stand for the words of the longest common series.
+    every = row = (1 << len(a)) - 1
+    near = (1 << 2 * band + 1) - 1
+    for j, word in enumerate(b.tolist()):
+        matches = places.get(word, 0) & (near << j - band if j > band else near >> band - j) & row
+        if matches:
+            row = (row + matches | row - matches) & every
+    return len(a) - row.bit_count() >= needed
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -154,40 +167,40 @@ def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        runs, sizes = labelled_runs(group.column("text").combine_chunks())
-        each = np.split(runs, np.cumsum(sizes)[:-1])
+        words, sizes = word_hashes(group.column("text").combine_chunks())
+        each = np.split(words, np.cumsum(sizes)[:-1])
         ids, head = group.column("doc_id").to_pylist(), group.column("dst")[0].as_py()
         lead = each[ids.index(head)]
-        alike = [i for i, r in zip(ids, each, strict=True) if i != head and aligned_share(r, lead, least) >= least]
+        alike = [i for i, w in zip(ids, each, strict=True) if i != head and are_alike(w, lead, least)]
         return pa.table({"src": pa.array(alike, group.schema.field("doc_id").type), "dst": pa.array([head] * len(alike), group.schema.field("dst").type)})
 
     kind = pairs.schema["src"].dataType.simpleString()
     return texts.join(meetings, "doc_id").groupBy("dst", "part").applyInArrow(compare, f"src {kind}, dst {kind}")
 
 
-def joining_pairs(runs: list[np.ndarray], classes: np.ndarray, least: float) -> list[tuple[int, int]]:
+def joining_pairs(words: list[np.ndarray], classes: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Pairs of texts alike enough, just so many that they join all classes that any such pair joins."""
-    sizes = np.array([len(r) for r in runs])
-    text = np.repeat(np.arange(len(runs)), sizes)
-    _, run, times = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
-    number = np.cumsum(times > 1) - 1  # runs of one text alone are in no pair
-    text, run = text[times[run] > 1], number[run[times[run] > 1]]
-    turn = np.argsort(run, kind="stable")
-    text, run = text[turn], run[turn]
-    common = np.zeros((len(runs), len(runs)), np.float32)
-    for low in range(0, int(run[-1]) + 1 if len(run) else 0, 4096):
-        first, last = np.searchsorted(run, (low, low + 4096))
-        has = np.zeros((len(runs), 4096), np.float32)
-        has[text[first:last], run[first:last] - low] = 1
+    sizes = np.array([len(w) for w in words])
+    text = np.repeat(np.arange(len(words)), sizes)
+    _, word, times = np.unique(made_distinct(np.concatenate(words), text), return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1  # words of one text alone are in no pair
+    text, word = text[times[word] > 1], number[word[times[word] > 1]]
+    turn = np.argsort(word, kind="stable")
+    text, word = text[turn], word[turn]
+    common = np.zeros((len(words), len(words)), np.float32)
+    for low in range(0, int(word[-1]) + 1 if len(word) else 0, 4096):
+        first, last = np.searchsorted(word, (low, low + 4096))
+        has = np.zeros((len(words), 4096), np.float32)
+        has[text[first:last], word[first:last] - low] = 1
         common += has @ has.T
-    a, b = np.nonzero(np.triu(common >= least * (sizes[:, None] + sizes - common), 1))
+    a, b = np.nonzero(np.triu(common >= least * np.maximum(sizes[:, None], sizes) - 1e-3, 1))
     classes, found = np.unique(classes, return_inverse=True)[1], []
     while True:
         open_pairs = classes[a] != classes[b]
         a, b = a[open_pairs], b[open_pairs]
         if not len(a):
             return found
-        if aligned_share(runs[a[0]], runs[b[0]], least) >= least:
+        if are_alike(words[a[0]], words[b[0]], least):
             found.append((int(a[0]), int(b[0])))
             classes[classes == classes[b[0]]] = classes[a[0]]
         a, b = a[1:], b[1:]
@@ -210,10 +223,10 @@ def _linked_within(texts: DataFrame, groups: DataFrame, least: float) -> DataFra
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        runs, sizes = labelled_runs(group.column("text").combine_chunks())
+        words, sizes = word_hashes(group.column("text").combine_chunks())
         ids = group.column("doc_id").combine_chunks()
         classes = np.unique(group.column("component").to_numpy(), return_inverse=True)[1]
-        pairs = np.array(joining_pairs(np.split(runs, np.cumsum(sizes)[:-1]), classes, least), int).reshape(-1, 2)
+        pairs = np.array(joining_pairs(np.split(words, np.cumsum(sizes)[:-1]), classes, least), int).reshape(-1, 2)
         return pa.table({"src": ids.take(pa.array(pairs[:, 0])), "dst": ids.take(pa.array(pairs[:, 1]))})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -223,8 +236,10 @@ def _linked_within(texts: DataFrame, groups: DataFrame, least: float) -> DataFra
 def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The class of near copies that each document belongs to.
 
-    Two texts are near copies if at least ``least`` of their distinct runs of five words
-    can be aligned; a class holds all that such links connect. Takes ``doc_id`` and
+    Two texts are near copies if at least ``least`` of the longer one's words are also in the
+    other one, in the same order; a class holds all that such links connect. Pairs with
+    ``least`` of their runs of five words in common are found but for rare cases, others the
+    more rarely the fewer runs they share. Takes ``doc_id`` and
     ``text``; further columns are left out. Returns ``doc_id``, ``class_id`` (the smallest
     ``doc_id`` of the class) and ``representative`` (true for the document that has it),
     one row for each given row. A null text counts as empty. Texts without words
@@ -236,7 +251,7 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=2_000_000):
                 rows = all_sketches(*labelled_runs(part.column("text")), least)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("digest"), rows], names=["doc_id", "digest", "sketches"]
@@ -246,8 +261,14 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sketched = checkpointed(texts.withColumn("digest", F.md5("text")).mapInArrow(sketch, schema))
 
     # Equal texts share one member, and only that one is compared with others.
-    owners = sketched.groupBy("digest").agg(F.min("doc_id").alias("owner"))
-    owned = checkpointed(sketched.select("doc_id", "digest").join(owners, "digest").select("doc_id", "owner"))
+    owners = checkpointed(sketched.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n")))
+    # At most a thousand texts can make up over a thousandth of all rows each. Their owners go to every
+    # task, so that their copies stay where they are; all others meet their owner in a task.
+    frequent = F.col("n") * 1000 > sketched.count()
+    known = F.broadcast(owners.where(frequent).select("digest", "owner", F.lit(True).alias("known")))
+    marked = sketched.select("doc_id", "digest").join(known, "digest", "left")
+    others = marked.where("known is null").drop("owner").join(owners.where(~frequent), "digest")
+    owned = checkpointed(others.select("doc_id", "owner").unionByName(marked.where("known").select("doc_id", "owner")))
     single = sketched.join(owners.select(F.col("owner").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     found = single.select("doc_id", F.explode("sketches").alias("sketch"))
     shared = found.groupBy("sketch").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")

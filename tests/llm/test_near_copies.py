@@ -1,12 +1,15 @@
 import random
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-from shoplake.llm.near_copies import aligned_share, joining_pairs, labelled_runs, near_copy_classes
+from shoplake.llm.near_copies import are_alike, joining_pairs, near_copy_classes
+from shoplake.llm.texts import word_hashes
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
+@cache
 def runs(text):
     """Runs of five words, each with how often it came before."""
     words, seen, out = (text or "").encode().split(), {}, set()
@@ -17,9 +20,29 @@ def runs(text):
     return out
 
 
-def classes(texts, least=0.8):
+def share_runs(a, b, least=0.8):
+    """Whether two texts have enough runs of five words in common."""
+    a, b = runs(a), runs(b)
+    common = len(a & b)
+    return common > 0 and common >= least * (len(a) + len(b) - common)
+
+
+def share_words(a, b, least=0.8):
+    """Whether the longest common series of words, by the plain table, is long enough."""
+    a, b = (a or "").encode().split(), (b or "").encode().split()
+    if min(len(a), len(b)) < least * max(len(a), len(b)) or len(set(a) & set(b)) < 1:
+        return False
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row[:]
+        for j, y in enumerate(b):
+            row[j + 1] = before[j] + 1 if x == y else max(before[j + 1], row[j])
+    return row[-1] >= least * max(len(a), len(b))
+
+
+def classes(texts, alike):
     """Union-find over all pairs."""
-    head, all_runs = list(range(len(texts))), [runs(t) for t in texts]
+    head = list(range(len(texts)))
 
     def find(i):
         while head[i] != i:
@@ -28,8 +51,7 @@ def classes(texts, least=0.8):
 
     for i in range(len(texts)):
         for j in range(i):
-            common = len(all_runs[i] & all_runs[j])
-            if (texts[i] or "") == (texts[j] or "") or common and common >= least * (len(all_runs[i]) + len(all_runs[j]) - common):
+            if find(i) != find(j) and ((texts[i] or "") == (texts[j] or "") or alike(texts[i], texts[j])):
                 a, b = sorted((find(i), find(j)))
                 head[b] = a
     return {i: find(i) for i in range(len(texts))}
@@ -42,7 +64,7 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
-def test_equals_comparing_all_pairs(spark):
+def test_classes_hold_what_shares_runs_and_nothing_but_what_shares_words(spark):
     rng = random.Random(6)
     texts = [prose(rng, rng.randint(3, 300)) for _ in range(60)]
     chain = prose(rng, 200)
@@ -59,7 +81,11 @@ def test_equals_comparing_all_pairs(spark):
     texts += rng.sample(texts, 40) + ODD_TEXTS + ODD_TEXTS
     rng.shuffle(texts)
     rows = near_copy_classes(documents(spark, texts)).collect()
-    assert {r["doc_id"]: r["class_id"] for r in rows} == classes(texts)
+    got = {r["doc_id"]: r["class_id"] for r in rows}
+    assert all(got[i] == got[head] for i, head in classes(texts, share_runs).items())
+    for head in set(got.values()):  # each class hangs together by pairs that share enough words
+        members = sorted({texts[i] or "" for i in got if got[i] == head})
+        assert set(classes(members, near).values()) == {0}
     assert all(r["representative"] == (r["doc_id"] == r["class_id"]) for r in rows)
 
 
@@ -73,13 +99,39 @@ def test_short_texts_with_one_word_more(spark):
     assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(len(texts))}
 
 
-def test_order_counts():
+def near(a, b):
+    return are_alike(*(word_hashes(pa.array([t or ""]))[0] for t in (a, b)), 0.8) if (a or "").split() and (b or "").split() else False
+
+
+def test_banded_alignment_equals_the_plain_table():
     rng = random.Random(1)
+    for _ in range(1500):
+        words = [rng.choice("abcdefgh") for _ in range(rng.randint(1, 40))]
+        other = list(words)
+        for _ in range(rng.randrange(12)):
+            at = rng.randrange(len(other) + 1)
+            other[at : at + rng.randrange(3)] = rng.choices("abcdefgh", k=rng.randrange(3))
+        a, b = " ".join(words), " ".join(other or ["z"])
+        assert near(a, b) == share_words(a, b), (a, b)
     first, second = prose(rng, 100), prose(rng, 100)
-    one, other = pa.array([f"{first} {second}"]), pa.array([f"{second} {first}"])
-    a, b = labelled_runs(one)[0], labelled_runs(other)[0]
-    assert aligned_share(a, a, 0.8) == 1
-    assert aligned_share(a, b, 0.8) < 0.5
+    assert not near(f"{first} {second}", f"{second} {first}")
+
+
+def test_copies_with_a_few_words_in_a_hundred_changed(spark):
+    rng, texts, changes = random.Random(3), [], []
+    for n in range(3, 11):
+        for _ in range(60):
+            words = prose(rng, 100, 10**9).split()
+            texts.append(" ".join(words))
+            for at in rng.sample(range(100), n):
+                words[at] = f"new{rng.randrange(10**9)}"
+            texts.append(" ".join(words))
+            changes.append(n)
+    got = {r.doc_id: r.class_id for r in near_copy_classes(documents(spark, texts)).collect()}
+    found = np.array([got[2 * i + 1] == 2 * i for i in range(len(changes))])
+    assert all(got[2 * i] == 2 * i for i in range(len(changes)))
+    assert found.mean() >= 0.9
+    assert found[np.array(changes) <= 5].mean() >= 0.98
 
 
 def test_joining_pairs_join_what_all_pairs_join():
