@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
@@ -147,11 +147,13 @@ def threshold(scores: np.ndarray, labels: np.ndarray, least: int = 20) -> float:
     return float(np.clip((edges[cut] + edges[cut + 1]) / 2, 0.05, 0.95))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = 16_000) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
+def train(docs: DataFrame, labels: DataFrame, most_rows: int = 16_000, most_words: int = 5_000_000) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
     """A classifier and each language's threshold, from at most ``most_rows`` labelled documents.
 
     Documents of the held-out fold are never used. The sample is the labelled
-    documents with the smallest hashes; a fifth of it calibrates the thresholds.
+    documents with the smallest hashes, as far as they hold ``most_words`` words together;
+    those with over a hundredth of that many are left out. So however long the texts are,
+    the sample fits the driver. A fifth of it calibrates the thresholds.
     """
     chosen = checkpointed(
         labels.where(F.col("toxic").isin(0, 1) & ~held_out() & F.col("doc_id").isNotNull())
@@ -164,14 +166,20 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 16_000) -> tuple[
         for batch in batches:
             hashes, sizes = word_hashes(batch.column("text"))
             packed = [x.tobytes() for x in np.split(hashes.astype(np.uint32), np.cumsum(sizes)[:-1])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("lang", "label")), pa.array(packed, pa.binary())], names=["lang", "label", "words"])
+            given = ["turn", "lang", "label"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in given), pa.array(packed, pa.binary())], names=[*given, "words"])
 
-    rows = (
+    examples = checkpointed(
         docs.select("doc_id", "lang", plain_words().alias("text"))
         .join(F.broadcast(chosen), "doc_id")  # at most most_rows small rows
-        .mapInArrow(hashed, "lang string, label int, words binary")
-        .collect()
+        .select(F.xxhash64("doc_id").alias("turn"), "lang", "label", "text")
+        .mapInArrow(hashed, "turn long, lang string, label int, words binary")
+        .where(F.length("words") <= 4 * most_words // 100)
     )
+    so_far = F.sum("size").over(Window.orderBy("turn"))  # over no more than most_rows numbers
+    last = examples.select("turn", F.length("words").alias("size")).withColumn("total", so_far).where(F.col("total") <= 4 * most_words)
+    last = last.agg(F.max("turn")).first()[0]
+    rows = [] if last is None else examples.where(F.col("turn") <= last).drop("turn").collect()
     # Copies of one text would count many times, and could stand on both sides of the calibration.
     rows = sorted({r["words"]: r for r in sorted(rows, key=lambda r: (str(r["lang"]), r["label"]))}.values(), key=lambda r: zlib.crc32(r["words"]))
     texts = [np.frombuffer(r["words"], np.uint32) for r in rows]
@@ -187,24 +195,24 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 16_000) -> tuple[
 
 
 def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All given columns, with ``_score`` and ``_toxic``."""
+    """Each row as ``given``, with its ``score`` and whether it is ``toxic``."""
     model, thresholds = train(docs, labels)
     shared = docs.sparkSession.sparkContext.broadcast((model, thresholds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier, cuts = shared.value
         for batch in batches:
-            for part in slices(batch, "_words", most=1_000_000):
-                hashes, sizes = word_hashes(part.column("_words"))
+            for part in slices(batch, "words", most=1_000_000):
+                hashes, sizes = word_hashes(part.column("words"))
                 scores = classifier.scores(hashes.astype(np.uint32), sizes)
-                least = np.array([cuts.get(lang or "", 0.5) for lang in part.column("_lang").to_pylist()])
-                given = part.columns[:-2]
+                least = np.array([cuts.get(lang or "", 0.5) for lang in part.column("lang").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
-                    [*given, pa.array(scores), pa.array(scores >= least)], names=[*part.schema.names[:-2], "_score", "_toxic"]
+                    [part.column("given"), pa.array(scores), pa.array(scores >= least)], names=["given", "score", "toxic"]
                 )
 
-    schema = StructType([*docs.schema, StructField("_score", DoubleType()), StructField("_toxic", BooleanType())])
-    return docs.select("*", F.col("lang").alias("_lang"), plain_words().alias("_words")).mapInArrow(score, schema)
+    schema = StructType([StructField("given", docs.schema), StructField("score", DoubleType()), StructField("toxic", BooleanType())])
+    rows = docs.select(F.struct(*docs.columns).alias("given"), "lang", plain_words().alias("words"))
+    return rows.mapInArrow(score, schema)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -216,11 +224,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels tell); one row for each given row. Scores depend on the text alone. A null
     text counts as empty. Without labels of both kinds, scores are alike and low.
     """
-    return _scored(docs.select("doc_id", "text", "lang"), labels).select(
-        "doc_id", held_out().alias("held_out"), F.col("_score").alias("score"), F.col("_toxic").alias("toxic")
-    )
+    scored = _scored(docs.select("doc_id", "text", "lang"), labels)
+    return scored.select("given.doc_id", held_out("given.doc_id").alias("held_out"), "score", "toxic")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with all their columns, that don't pass their language's threshold."""
-    return _scored(docs, labels).where("not _toxic").drop("_score", "_toxic")
+    return _scored(docs, labels).where("not toxic").select("given.*")

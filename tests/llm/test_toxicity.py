@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from shoplake.llm.toxicity import score_documents, threshold
+from shoplake.llm.toxicity import drop_toxic, score_documents, threshold, train
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -38,3 +38,18 @@ def test_odd_rows_and_no_labels(spark):
     labels = spark.createDataFrame([(i, None if i % 3 else 0, [0, 1, None][i % 3]) for i in range(10)], LABELS)
     assert all(0 <= r["score"] <= 1 for r in score_documents(docs, labels).collect())
     assert score_documents(docs.limit(0), labels).count() == 0
+
+
+def test_other_columns_pass_through_whatever_their_names(spark):
+    docs = documents(spark, ["a b", None]).selectExpr("*", "1 as _words", "'x' as _score", "2 as score", "true as toxic", "3 as given", "4 as words")
+    kept = drop_toxic(docs, spark.createDataFrame([], LABELS))
+    assert kept.schema.names == docs.schema.names
+    assert sorted(kept.collect()) == sorted(docs.collect())
+
+
+def test_long_examples_stay_off_the_driver(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 20) + (" bad" if i % 2 else " good") for i in range(200)] + ["word " * 50_000]
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(len(texts))], LABELS)
+    model, cuts = train(documents(spark, texts), labels, most_words=3000)
+    assert set(cuts) == {"en"} and model.table.any()
