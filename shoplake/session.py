@@ -18,10 +18,11 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Settings every job relies on: UTC wall clock and adaptive execution."""
+    """Settings every job relies on: UTC wall clock, adaptive execution and Arrow batches of bounded size."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
     return spark
 
 
