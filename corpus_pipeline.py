@@ -21,7 +21,7 @@ from shoplake.sources.tables import read_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
-    return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, read_table(prepare(spark), sf_dir, "labels"))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,6 +32,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies, and one of rows repeated under one ``doc_id``."""
+    prepare(spark)
     ids = near_copy_classes(docs).where("doc_id is not null").groupBy("doc_id")
     ids = checkpointed(ids.agg(F.bool_or("representative").alias("stays"), F.count(F.lit(1)).alias("n")))
     single = docs.join(ids.where("not stays or n > 1"), "doc_id", "left_anti")
@@ -51,6 +52,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document of the mix, and the text they decode to."""
+    prepare(spark)
     return encode_and_decode(docs)
 
 
