@@ -262,13 +262,6 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     # Equal texts share one member, and only that one is compared with others.
     owners = checkpointed(sketched.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n")))
-    # At most a thousand texts can make up over a thousandth of all rows each. Their owners go to every
-    # task, so that their copies stay where they are; all others meet their owner in a task.
-    frequent = F.col("n") * 1000 > sketched.count()
-    known = F.broadcast(owners.where(frequent).select("digest", "owner", F.lit(True).alias("known")))
-    marked = sketched.select("doc_id", "digest").join(known, "digest", "left")
-    others = marked.where("known is null").drop("owner").join(owners.where(~frequent), "digest")
-    owned = checkpointed(others.select("doc_id", "owner").unionByName(marked.where("known").select("doc_id", "owner")))
     single = sketched.join(owners.select(F.col("owner").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     found = single.select("doc_id", F.explode("sketches").alias("sketch"))
     shared = found.groupBy("sketch").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -289,7 +282,13 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     apart = placed.join(split.where("low < high").select("sketch", "n"), "sketch")
     links = links.unionByName(checkpointed(_linked_within(texts, apart, least)))
     classes = connected_components(links).select(F.col("node").alias("owner"), "component")
-    class_id = F.coalesce("component", "owner")
-    return owned.join(classes, "owner", "left").select(
-        "doc_id", class_id.alias("class_id"), F.coalesce(F.col("doc_id") == class_id, F.lit(True)).alias("representative")
-    )
+    placed = owners.join(classes, "owner", "left").select("digest", "n", F.coalesce("component", "owner").alias("class_id"))
+
+    # At most a thousand texts can make up over a thousandth of all rows each. Their classes go to every
+    # task, so that their copies stay where they are; all others meet their class in a task.
+    frequent = F.col("n") * 1000 > sketched.count()
+    known = F.broadcast(placed.where(frequent).select("digest", "class_id", F.lit(True).alias("known")))
+    marked = sketched.select("doc_id", "digest").join(known, "digest", "left")
+    others = marked.where("known is null").drop("class_id").join(placed.where(~frequent), "digest")
+    every = others.select("doc_id", "class_id").unionByName(marked.where("known").select("doc_id", "class_id"))
+    return every.withColumn("representative", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))
