@@ -6,6 +6,8 @@ it needs with the silver rules (without writing) and returns its result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.jobs.core import gold, silver
@@ -13,6 +15,7 @@ from shoplake.operators import (
     baskets,
     catalogue,
     clickstream,
+    comparisons,
     graph,
     purchases,
     quality,
@@ -378,3 +381,23 @@ def stock_cover(spark: SparkSession, root: str) -> DataFrame:
 def session_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Share of sessions with a purchase, per day and device."""
     return clickstream.session_conversion(_events(spark, root))
+
+
+# Comparisons.
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each day against the day before, by every combination of category, device, referrer and campaign."""
+    return comparisons.revenue_change_drivers(_events(spark, root), _products(spark, root))
+
+
+def price_period_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Views, orders and revenue of each product at each price it had."""
+    return comparisons.price_period_sales(_products(spark, root), _events(spark, root))
+
+
+def preview_rule_change(
+    spark: SparkSession, root: str, rule: Callable[[DataFrame], DataFrame] = comparisons.plain_event_types
+) -> DataFrame:
+    """Gold metrics that would change if ``rule`` rewrote the silver events; no table is touched."""
+    return comparisons.metric_changes(_products(spark, root), _events(spark, root), rule)

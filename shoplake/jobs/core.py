@@ -12,14 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplake.contracts import GOLD_SCHEMA
-from shoplake.operators import purchases
+from shoplake.contracts import DAY, GOLD_SCHEMA
+from shoplake.operators import privacy, purchases
 from shoplake.operators.purchases import PURCHASE_FACTS_SCHEMA
+from shoplake.operators.training_rows import purchase_training_rows as training_rows
 from shoplake.plans import serving, upkeep
 from shoplake.plans.lake import (
     SOURCES,
     Lake,
+    added_fields,
     build_silver,
     gold_frame,
     landed_days,
@@ -31,7 +34,7 @@ from shoplake.plans.lake import (
     without_erased,
 )
 from shoplake.session import new_workspace, prepare
-from shoplake.sources.storage import create_table, overwrite_day, overwrite_days, read_days
+from shoplake.sources.storage import create_table, overwrite_day, overwrite_days, read_days, rows_by_day
 from shoplake.sources.tables import as_date
 
 
@@ -189,6 +192,28 @@ def publish_single_date(spark: SparkSession, root: str, target: str | None = Non
     return rows_by_ingest_date(serving.read_serving(spark, lake.serving))
 
 
+def checked_publish(spark: SparkSession, root: str, target: str | None = None, share: float = 0.5) -> DataFrame:
+    """Publish the gold of each day whose landings look complete; of other days, readers keep what they had.
+
+    A day is complete if it has silver rows of every source, and at least ``share`` as many as
+    the newest complete day before it. Returns each landed day with its silver rows, whether it
+    was published now, and its rows in the serving table.
+    """
+    lake = _lake(spark, target, "checked-publish")
+    days = landed_days(spark, root)
+    run_days(spark, root, lake, days)
+    create_table(spark, lake.serving, GOLD_SCHEMA)
+    silver_rows = [rows_by_day(read_silver(spark, lake, s)) for s in SOURCES]
+    counts = {day: tuple(rows.get(day, 0) for rows in silver_rows) for day in days}
+    complete = serving.complete_days(counts, share)
+    if complete:
+        serving.publish_dates(read_gold(spark, lake).where(F.col(DAY).isin(*complete)), lake.serving, complete)
+    served = rows_by_day(serving.read_serving(spark, lake.serving))
+    report = [(day, *counts[day], day in complete, served.get(day, 0)) for day in days]
+    columns = "ingest_date date, product_rows long, event_rows long, review_rows long, published boolean, serving_rows long"
+    return spark.createDataFrame(report, columns)
+
+
 def clustered_serving_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Gold history written partitioned by date and sorted by product, read back."""
     lake = _lake(spark, target, "clustered")
@@ -204,7 +229,7 @@ def overwrite_day_partition(
     days = landed_days(spark, root, sources=("events",))
     build_silver(spark, root, lake, "events", days)
     for d in [as_date(day)] if day else days[-1:]:
-        rows = without_erased(spark, lake, silver_frame(spark, root, "events", d, d))
+        rows = without_erased(spark, lake, silver_frame(spark, root, "events", d, d, fields=tuple(added_fields(spark, lake))))
         overwrite_day(rows, lake.silver("events"), d)
     return read_silver(spark, lake, "events")
 
@@ -218,6 +243,34 @@ def purchase_facts(spark: SparkSession, root: str, target: str | None = None) ->
     return read_days(spark, lake.purchases, PURCHASE_FACTS_SCHEMA)
 
 
+def purchase_training_rows(
+    spark: SparkSession, root: str, target: str | None = None, back: int = 7, ahead: int = 3
+) -> DataFrame:
+    """What was known about each user on a day, and whether they bought soon after, written per day and read back."""
+    lake = _lake(spark, target, "training-rows")
+    rows = training_rows(_written_silver(spark, root, "events", lake.root), back, ahead)
+    # All days are written anew, since the days after them decide whether a user bought.
+    whole = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    whole.partitionBy("as_of").parquet(lake.training_rows)
+    return spark.read.schema(rows.schema).parquet(lake.training_rows).select(*rows.columns)
+
+
+def pseudonymised_copy(spark: SparkSession, root: str, secret: str, target: str | None = None) -> DataFrame:
+    """Write copies of the silver events and reviews that can be joined by user without naming the users.
+
+    Copies made with the same secret have the same keys. Returns one row for each copied row.
+    """
+    lake = _lake(spark, target, "outside-copy")
+    copied = []
+    for source, record in (("events", "event"), ("reviews", "review")):
+        rows = privacy.pseudonymised(without_erased(spark, lake, silver(spark, root, source)), secret)
+        table = lake.outside_copy(source)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DAY).parquet(table)
+        written = spark.read.schema(rows.schema).parquet(table)
+        copied.append(written.select(F.lit(record).alias("record_type"), DAY, F.col(f"{record}_id").alias("record_id"), "product_id", "user_key"))
+    return copied[0].unionByName(copied[1])
+
+
 def sql_serving_tables(
     spark: SparkSession,
     root: str,
@@ -251,6 +304,11 @@ def user_erasure(spark: SparkSession, target: str, users: list[str]) -> DataFram
     return upkeep.erase_users(spark, _lake(spark, target, "erasure"), asked)
 
 
+def extend_silver_events(spark: SparkSession, root: str, target: str, fields: list[str]) -> DataFrame:
+    """Add metadata fields that cleaning ignored so far to the silver events of the lake in ``target``, past days included."""
+    return upkeep.extend_events(spark, root, _lake(spark, target, "extend"), fields)
+
+
 def compact_lake(spark: SparkSession, target: str, target_size: int = 128 * 1024 * 1024) -> DataFrame:
     """Merge the small files of each day of the lake in ``target``, without changing any row."""
     return upkeep.compact(spark, _lake(spark, target, "compact"), target_size)

@@ -9,7 +9,7 @@ from shoplake.contracts import CONTRACTS, DAY, EVENTS, SILVER_SCHEMAS
 from shoplake.operators import landing
 from shoplake.operators.cleaning import clean
 from shoplake.operators.fingerprints import changed_days
-from shoplake.plans.lake import Lake, read_silver
+from shoplake.plans.lake import Lake, added_fields, read_silver
 from shoplake.session import new_workspace, prepare
 from shoplake.sources.storage import create_table, overwrite_days
 from shoplake.sources.tables import read_bronze, read_table
@@ -47,7 +47,7 @@ def silver_events_from_lines(spark: SparkSession, root: str, target: str | None
     corrupt.write.mode("overwrite").parquet(f"{lake.root}/corrupt/events")
     days = sorted(r[0] for r in lines.where(F.col("source") == "events").select(DAY).distinct().collect())
     create_table(spark, lake.silver("events"), SILVER_SCHEMAS["events"])
-    overwrite_days(clean(records, EVENTS), lake.silver("events"), days)
+    overwrite_days(clean(records, EVENTS, tuple(added_fields(spark, lake))), lake.silver("events"), days)
     return read_silver(spark, lake, "events")
 
 

@@ -10,12 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.contracts import DAY, SilverContract
+from shoplake.contracts import DAY, SilverContract, field_or_null
 
 
-def conform(df: DataFrame, contract: SilverContract) -> DataFrame:
-    """Typed output columns in contract order; unknown landed fields are dropped."""
-    return df.select(*contract.derive(df))
+def conform(df: DataFrame, contract: SilverContract, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Typed output columns in contract order; unknown landed fields are dropped.
+
+    Each of the metadata ``fields`` adds a text column with its value as landed. Rows that
+    are equal in all other columns then become one, with each field's greatest value.
+    """
+    if not fields:
+        return df.select(*contract.derive(df))
+    landed = df.select(*contract.derive(df), *(field_or_null(df, f"metadata.{f}").alias(f) for f in fields))
+    return landed.groupBy(*contract.columns).agg(*(F.max(f).alias(f) for f in fields))
 
 
 def drop_null_keys(df: DataFrame, required: tuple[str, ...] | list[str]) -> DataFrame:
@@ -53,8 +60,11 @@ def dedup_columns(contract: SilverContract) -> tuple[list[str], list[str]]:
     return keys, tie
 
 
-def clean(bronze: DataFrame, contract: SilverContract) -> DataFrame:
-    """Silver rows of a landed frame: typed, keyed and one row per key and day."""
-    typed = drop_null_keys(conform(bronze, contract), contract.required)
+def clean(bronze: DataFrame, contract: SilverContract, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows of a landed frame: typed, keyed and one row per key and day.
+
+    Further metadata ``fields`` become text columns and have no say in which row is kept.
+    """
+    typed = drop_null_keys(conform(bronze, contract, fields), contract.required)
     keys, tie = dedup_columns(contract)
     return keep_newest(typed, keys, contract.recency, tie)

@@ -19,6 +19,7 @@ from operator import and_
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.contracts import CONTRACTS, DAY, GOLD_SCHEMA, SILVER_SCHEMAS
 from shoplake.operators.cleaning import clean
@@ -52,6 +53,17 @@ class Lake:
     def erased_users(self) -> str:
         return f"{self.root.rstrip('/')}/upkeep/erased_users"
 
+    @property
+    def event_fields(self) -> str:
+        return f"{self.root.rstrip('/')}/upkeep/event_fields"
+
+    def outside_copy(self, source: str) -> str:
+        return f"{self.root.rstrip('/')}/outside/{source}"
+
+    @property
+    def training_rows(self) -> str:
+        return f"{self.root.rstrip('/')}/gold/purchase_training_rows"
+
     @property
     def built_from(self) -> str:
         return f"{self.root.rstrip('/')}/upkeep/built_from"
@@ -77,10 +89,11 @@ def silver_frame(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
     fmt: str = "parquet",
+    fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """Silver rows computed from the landed rows, without writing them."""
     contract = CONTRACTS[source]
-    return clean(read_bronze(spark, bronze_root, source, first_day, last_day, fmt), contract)
+    return clean(read_bronze(spark, bronze_root, source, first_day, last_day, fmt, fields), contract, fields)
 
 
 def gold_frame(products: DataFrame, events: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -117,6 +130,24 @@ def read_if_there(spark: SparkSession, table: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def added_fields(spark: SparkSession, lake: Lake, source: str = "events") -> dict[str, bool]:
+    """Metadata fields that the lake's silver events have columns for besides the declared ones.
+
+    In the order in which they were added, each with whether all past days are filled in.
+    """
+    if source != "events":
+        return {}
+    noted = read_if_there(spark, lake.event_fields, "field string, place int, filled boolean")
+    rows = noted.groupBy("field").agg(F.min("place").alias("place"), F.bool_or("filled").alias("filled"))
+    return {r.field: r.filled for r in rows.orderBy("place").collect()}
+
+
+def silver_schema(spark: SparkSession, lake: Lake, source: str) -> T.StructType:
+    """Schema of a silver table of the lake, with the metadata fields added to it."""
+    added = [T.StructField(field, T.StringType()) for field in added_fields(spark, lake, source)]
+    return T.StructType(SILVER_SCHEMAS[source].fields + added)
+
+
 def without_erased(spark: SparkSession, lake: Lake, silver: DataFrame) -> DataFrame:
     """Silver rows without those of users whom the lake has been asked to erase."""
     if "user_id" not in silver.columns:
@@ -138,8 +169,9 @@ def build_silver(
     if not wanted:
         create_table(spark, lake.silver(source), SILVER_SCHEMAS[source])
         return []
-    landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1], fmt).where(F.col(DAY).isin(*wanted))
-    overwrite_days(without_erased(spark, lake, clean(landed, contract)), lake.silver(source), wanted)
+    fields = tuple(added_fields(spark, lake, source))
+    landed = read_bronze(spark, bronze_root, source, wanted[0], wanted[-1], fmt, fields).where(F.col(DAY).isin(*wanted))
+    overwrite_days(without_erased(spark, lake, clean(landed, contract, fields)), lake.silver(source), wanted)
     keyed = reduce(and_, (F.col(c).isNotNull() for c in contract.required))
     arrived = landed.groupBy(DAY).agg(F.count("*"), F.count_if(~keyed)).orderBy(DAY).collect()
     kept = rows_by_day(read_silver(spark, lake, source, wanted[0], wanted[-1]))
@@ -158,7 +190,7 @@ def read_silver(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
 ) -> DataFrame:
-    return read_days(spark, lake.silver(source), SILVER_SCHEMAS[source], first_day, last_day)
+    return read_days(spark, lake.silver(source), silver_schema(spark, lake, source), first_day, last_day)
 
 
 def build_gold(spark: SparkSession, lake: Lake, days: list[dt.date]) -> list[tuple]:

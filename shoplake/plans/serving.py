@@ -99,6 +99,16 @@ def publish_dates(gold: DataFrame, table: str, days: list[dt.date]) -> None:
     overwrite_days(clustered(gold), table, days)
 
 
+def complete_days(counts: dict[dt.date, tuple[int, ...]], share: float) -> list[dt.date]:
+    """Days whose row counts are all above zero and at least ``share`` of those of the newest complete day before."""
+    complete: list[dt.date] = []
+    for day, rows in sorted(counts.items()):
+        usual = counts[complete[-1]] if complete else (0,) * len(rows)
+        if all(n > 0 and n >= share * before for n, before in zip(rows, usual, strict=True)):
+            complete.append(day)
+    return complete
+
+
 def read_serving(spark: SparkSession, table: str) -> DataFrame:
     return read_days(spark, table, GOLD_SCHEMA)
 

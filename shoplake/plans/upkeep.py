@@ -1,6 +1,6 @@
-"""Looking after a written lake: changed days, erased users and small files.
+"""Looking after a written lake: changed days, erased users, new event fields and small files.
 
-All three jobs can be stopped at any time and run again. Each keeps a short note of
+All these jobs can be stopped at any time and run again. Each keeps a short note of
 what it has finished, or has yet to finish, under ``upkeep`` in the lake.
 """
 
@@ -13,9 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.contracts import DAY, GOLD_SCHEMA, SILVER_SCHEMAS
+from shoplake.contracts import DAY, EVENTS, GOLD_SCHEMA
+from shoplake.operators.cleaning import conform
 from shoplake.operators.fingerprints import day_fingerprints
-from shoplake.plans.lake import SOURCES, Lake, build_gold, read_gold, read_if_there, read_silver, run_days, without_erased
+from shoplake.plans.lake import (
+    SOURCES,
+    Lake,
+    added_fields,
+    build_gold,
+    read_gold,
+    read_if_there,
+    read_silver,
+    run_days,
+    silver_schema,
+    without_erased,
+)
 from shoplake.sources.storage import create_table, overwrite_days, read_days, rows_by_day
 from shoplake.sources.tables import read_bronze
 
@@ -71,7 +83,7 @@ def erase_users(spark: SparkSession, lake: Lake, users: DataFrame) -> DataFrame:
     erased = spark.read.schema("user_id string").parquet(lake.erased_users)
     removed = {}
     for source in ("events", "reviews"):
-        finish_replacing(spark, lake, lake.silver(source), SILVER_SCHEMAS[source])
+        finish_replacing(spark, lake, lake.silver(source), silver_schema(spark, lake, source))
         removed[source] = rows_by_day(read_silver(spark, lake, source).join(erased, "user_id", "left_semi"))
     # Gold of these days is due even if this run stops once their silver rows are gone.
     days = sorted(set().union(*removed.values(), (r[0] for r in read_if_there(spark, lake.gold_due, "ingest_date date").collect())))
@@ -89,13 +101,54 @@ def erase_users(spark: SparkSession, lake: Lake, users: DataFrame) -> DataFrame:
     return spark.createDataFrame(lost, "ingest_date date, removed_events long, removed_reviews long").join(totals, DAY, "left")
 
 
+def extend_events(
+    spark: SparkSession, bronze_root: str, lake: Lake, fields: list[str], at_once: int = 31, fmt: str = "parquet"
+) -> DataFrame:
+    """Give the silver events table a text column for each named metadata field, filled in for its past days.
+
+    The lake notes the fields first, so that days cleaned from now on have them too. Then the
+    landed rows that the table's rows came from supply the values, for ``at_once`` days at a
+    time; rows and their old columns stay as they are. A name that is a column already,
+    in whatever case, changes nothing. After a stop, the next run fills all days again.
+    """
+    table = lake.silver("events")
+    finish_replacing(spark, lake, table, silver_schema(spark, lake, "events"))
+    taken = {c.lower() for c in silver_schema(spark, lake, "events").fieldNames()}
+    place = len(taken)
+    for field in fields:
+        if field.lower() not in taken:
+            taken.add(field.lower())
+            _note_field(spark, lake, field, place, filled=False)
+            place += 1
+    due = tuple(field for field, filled in added_fields(spark, lake).items() if not filled)
+    files = data_files(spark, table) if due else {}
+    days = sorted(files)
+    for first in range(0, len(days), at_once):
+        part = days[first : first + at_once]
+        stored = read_silver(spark, lake, "events", part[0], part[-1]).drop(*due)
+        landed = conform(read_bronze(spark, bronze_root, "events", part[0], part[-1], fmt, due), EVENTS, due)
+        # Structs are equal if all their fields are, NULLs included.
+        row = F.struct(*EVENTS.columns).alias("_row")
+        filled = stored.select("*", row).join(landed.select(row, *due), "_row", "left")
+        filled = filled.select(*silver_schema(spark, lake, "events").fieldNames())
+        replace_days(filled, lake, table, {day: files[day][0] for day in part})
+    for field in due:
+        _note_field(spark, lake, field, place, filled=True)
+    return read_silver(spark, lake, "events")
+
+
+def _note_field(spark: SparkSession, lake: Lake, field: str, place: int, filled: bool) -> None:
+    note = spark.createDataFrame([(field, place, filled)], "field string, place int, filled boolean")
+    note.coalesce(1).write.mode("append").parquet(lake.event_fields)
+
+
 def compact(spark: SparkSession, lake: Lake, target_size: int = 128 * 1024 * 1024) -> DataFrame:
     """Merge the data files of each day of the silver and gold tables into as few as ``target_size`` bytes each allow.
 
     Days that have no more files than that are left alone. Returns each table's days with
     their rows and their files before and after.
     """
-    tables = {f"silver_{s}": (lake.silver(s), SILVER_SCHEMAS[s]) for s in SOURCES} | {"gold_product_metrics": (lake.gold, GOLD_SCHEMA)}
+    tables = {f"silver_{s}": (lake.silver(s), silver_schema(spark, lake, s)) for s in SOURCES} | {"gold_product_metrics": (lake.gold, GOLD_SCHEMA)}
     report = []
     for name, (table, schema) in tables.items():
         finish_replacing(spark, lake, table, schema)

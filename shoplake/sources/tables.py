@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplake.contracts import CONTRACTS, DAY
+from shoplake.contracts import CONTRACTS, DAY, SilverContract
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def landed_schema(contract: SilverContract, fields: tuple[str, ...] = ()) -> T.StructType:
+    """The declared landing schema, its metadata record widened by further text fields."""
+    schema = T.StructType(list(contract.bronze_schema.fields))
+    for i, column in enumerate(schema.fields):
+        if column.name == "metadata":
+            more = [T.StructField(f, T.StringType()) for f in fields if f not in column.dataType.fieldNames()]
+            schema.fields[i] = T.StructField(column.name, T.StructType(column.dataType.fields + more))
+    return schema
+
+
 def read_bronze(
     spark: SparkSession,
     root: str,
@@ -32,20 +43,23 @@ def read_bronze(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
     fmt: str = "parquet",
+    fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """One landed source, optionally restricted to an inclusive range of arrival days.
 
     ``fmt="parquet"`` reads the table ``<root>/bronze_<source>.parquet``;
     ``fmt="jsonl"`` reads the JSON Lines landing folders
     ``<root>/source=<source>/ingest_date=<day>/``, where the day filter prunes
-    whole folders before any file is opened.
+    whole folders before any file is opened. ``fields`` names metadata fields to
+    read besides the declared ones.
     """
     contract = CONTRACTS[source]
+    schema = landed_schema(contract, fields)
     if fmt == "jsonl":
         folder = f"{root.rstrip('/')}/source={source}"
-        df = spark.read.schema(contract.bronze_schema).option("basePath", folder).json(folder)
+        df = spark.read.schema(schema).option("basePath", folder).json(folder)
     elif fmt == "parquet":
-        df = spark.read.schema(contract.bronze_schema).parquet(table_path(root, contract.bronze_table))
+        df = spark.read.schema(schema).parquet(table_path(root, contract.bronze_table))
     else:
         raise ValueError(f"unknown landed format: {fmt}")
     return restrict_days(df, first_day, last_day)

@@ -75,6 +75,10 @@ CASES = [
     ("review_response_lag", analytics.review_response_lag),
     ("stock_cover", analytics.stock_cover),
     ("session_conversion", analytics.session_conversion),
+    ("purchase_training_rows", core.purchase_training_rows),
+    ("revenue_change_drivers", analytics.revenue_change_drivers),
+    ("price_period_sales", analytics.price_period_sales),
+    ("preview_rule_change", analytics.preview_rule_change),
     ("silver_events", streams.streaming_silver_events),
     ("streaming_hourly_event_counts", streams.streaming_hourly_event_counts),
     ("gold_product_metrics", streams.streaming_product_metrics),
