@@ -5,7 +5,7 @@ Their finds are labelled examples: for each kind, a prefix tree of the examples
 built and its statistically compatible states are merged (the ALERGIA algorithm),
 which gives a probabilistic automaton of the format. Every other string in the
 texts that could be a credential is then scored by how much likelier the best of
-these automata makes it than the automaton of ordinary strings does.
+these automata makes it than the automata of ordinary words and numbers do.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import math
 import re
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pandas as pd
@@ -33,10 +34,9 @@ PATTERNS = {
 }
 LEAST = {"assign": 6, "access": 20, "hex": 24}
 LEARNED = "learned"
-#: Runs of credential characters that are long enough to score; they also need a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
-SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
+#: What ordinary strings look like: words, and runs without letters such as numbers and dates.
+ORDINARY = ("word", "number")
+LETTER = re.compile(r"[A-Za-z]")
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -170,41 +170,53 @@ class Automaton:
         return total + math.log((ended + 0.01) / (seen + 0.5))
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pattern finds, candidates outside them, and one ordinary word of each text."""
+def candidates(text: str, found: list[tuple[str, int, int, str]], least: int) -> list[tuple[int, int, str]]:
+    """Runs of ``least`` or more credential characters outside the finds, as (start, end, run)."""
+    starts, reach = [s for _, s, _, _ in found], [0, *accumulate((e for _, _, e, _ in found), max)]
+    runs = re.finditer(r"[A-Za-z0-9+/_.=-]{%d,}" % least, text)
+    return [(m.start(), m.end(), m[0]) for m in runs if reach[bisect_left(starts, m.end())] <= m.start()]
+
+
+def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Secrets that the patterns find, and an ordinary word and number of each text.
+
+    These two are the first ones behind a place that the text's own checksum picks. The
+    checksum stays with them: they count once for each text, so common ones weigh more.
+    """
     for batch in batches:
         rows = []
         for text in batch["text"]:
             found = base_spans(text)
-            starts, reach = [s for _, s, _, _ in found], [0, *accumulate((e for _, _, e, _ in found), max)]
-            candidates = [
-                ("", m.start(), m.end(), m[0])
-                for m in CANDIDATE.finditer(text)
-                if DIGIT.search(m[0]) and reach[bisect_left(starts, m.end())] <= m.start()
-            ]
-            rows.append((found, candidates, _ordinary_word(text, found)))
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "found": [r[0] for r in rows],
-                "candidates": [r[1] for r in rows],
-                "ordinary": [r[2] for r in rows],
-            }
-        )
-
-
-def _ordinary_word(text: str, found: list) -> str | None:
-    """The word at a place that the text's own checksum picks, unless a pattern found something there."""
-    if not text:
-        return None
-    at = zlib.crc32(text.encode("utf-8", "replace")) % len(text)
-    first, last = text.rfind(" ", 0, at) + 1, text.find(" ", at)
-    last = len(text) if last < 0 else last
-    return None if any(s < last and first < e for _, s, e, _ in found) else text[first:last][:200]
+            rows += [(kind, value, 0) for kind, _, _, value in found]
+            runs = candidates(text, found, 1)
+            checksum, ordinary = zlib.crc32(text.encode("utf-8", "replace")), {}
+            at = checksum % (len(runs) or 1)
+            for _, _, run in runs[at:] + runs[:at]:
+                ordinary.setdefault("word" if LETTER.search(run) else "number", run)
+                if len(ordinary) == len(ORDINARY):
+                    break
+            rows += [(kind, run, checksum) for kind, run in ordinary.items()]
+        yield pd.DataFrame(rows, columns=["kind", "value", "checksum"])
+
+
+def _scorer(automata: dict[str, Automaton], margin: float) -> Callable[[str], bool]:
+    """Tells whether a string is likelier as a secret than as an ordinary string. Common strings are scored once."""
+    formats = [a for kind, a in automata.items() if kind not in ORDINARY]
+    usual = [a for kind, a in automata.items() if kind in ORDINARY]
+
+    @lru_cache(maxsize=200_000)
+    def is_secret(value: str) -> bool:
+        return max(a.log_likelihood(value) for a in formats) - max(a.log_likelihood(value) for a in usual) >= margin
+
+    return is_secret
 
 
 def find_secrets(
-    docs: DataFrame, examples_per_kind: int = 2000, margin: float = 6.0, least_examples: int = 20
+    docs: DataFrame,
+    examples_per_kind: int = 2000,
+    margin: float = 6.0,
+    least_examples: int = 20,
+    longest_example: int = 200,
 ) -> DataFrame:
     """Credentials in every whole text.
 
@@ -214,45 +226,40 @@ def find_secrets(
     text counts as empty and gives an empty array.
 
     The automata learn from at most ``examples_per_kind`` distinct finds of each
-    pattern and as many ordinary words, those with the smallest hashes. A candidate
-    counts as a credential if some format makes it likelier than the ordinary
-    automaton does by ``margin``, in natural logarithms. Fewer than ``least_examples``
-    say too little about a format to learn it; without any format, or without as many
-    ordinary words to compare with, only the patterns count.
+    pattern, and as many ordinary words and numbers of different texts, those with the smallest hashes among
+    the ones of up to ``longest_example`` characters. Then every run of credential characters that
+    is as long as the shortest learned secret, or longer, is scored. It counts as a credential if some
+    format makes it likelier than ordinary strings are by ``margin``, in natural
+    logarithms. Fewer than ``least_examples`` say too little about a format to learn it;
+    without any format, or without as many ordinary words to compare with, only the
+    patterns count.
     """
-    schema = id_and(docs, f"found {SPANS}, candidates {SPANS}, ordinary string")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    scanned = checkpointed(texts.mapInPandas(_scan, schema))
-
-    examples = scanned.select(F.explode("found").alias("s")).select("s.kind", "s.value")
-    examples = examples.unionByName(
-        scanned.where("ordinary is not null").select(F.lit("").alias("kind"), F.col("ordinary").alias("value"))
-    )
-    distinct = examples.distinct()
-    automata = {}
-    for kind in [*PATTERNS, ""]:
-        chosen = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples_per_kind)
+    examples = texts.select("text").mapInPandas(_examples, "kind string, value string, checksum long")
+    distinct = checkpointed(examples.where(F.length("value") <= longest_example).distinct())
+    automata, shortest = {}, longest_example
+    for kind in [*PATTERNS, *ORDINARY]:
+        chosen = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("value", "checksum"), "value", "checksum").limit(examples_per_kind)
         values = [r["value"] for r in chosen.collect()]
         if len(values) >= least_examples:
             automata[kind] = Automaton(values)
-    ordinary = automata.pop("", None)
-    if ordinary is None:
+            if kind in PATTERNS:
+                shortest = min(shortest, *map(len, values))
+    if "word" not in automata or not automata.keys() & PATTERNS.keys():
         automata = {}
-    shared = docs.sparkSession.sparkContext.broadcast((automata, ordinary))
+    shared = docs.sparkSession.sparkContext.broadcast(automata)
     order = [*PATTERNS, LEARNED]
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        formats, usual = shared.value
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        is_secret = _scorer(shared.value, margin) if shared.value else None
         for batch in batches:
             spans = []
-            for found, candidates in zip(batch["found"], batch["candidates"], strict=True):
-                all_spans = [(s["kind"], s["start"], s["end"]) for s in found]
-                for s in candidates if formats else ():
-                    best = max(a.log_likelihood(s["value"]) for a in formats.values())
-                    if best - usual.log_likelihood(s["value"]) >= margin:
-                        all_spans.append((LEARNED, s["start"], s["end"]))
-                spans.append(sorted(all_spans, key=lambda s: (s[1], order.index(s[0]))))
+            for text in batch["text"]:
+                found = base_spans(text)
+                here = [(kind, start, end) for kind, start, end, _ in found]
+                if is_secret:
+                    here += [(LEARNED, start, end) for start, end, run in candidates(text, found, shortest) if is_secret(run)]
+                spans.append(sorted(here, key=lambda s: (s[1], order.index(s[0]))))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
-    result = id_and(docs, "spans array<struct<kind:string,start:int,end:int>>")
-    return scanned.select("doc_id", "found", "candidates").mapInPandas(score, result)
+    return texts.mapInPandas(scan, id_and(docs, "spans array<struct<kind:string,start:int,end:int>>"))
