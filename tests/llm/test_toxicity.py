@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from shoplake.llm.toxicity import drop_toxic, score_documents, threshold, train
+from shoplake.llm.toxicity import drop_toxic, labelled_words, score_documents, threshold, train
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -53,3 +53,18 @@ def test_long_examples_stay_off_the_driver(spark):
     labels = spark.createDataFrame([(i, 1, i % 2) for i in range(len(texts))], LABELS)
     model, cuts = train(documents(spark, texts), labels, most_words=3000)
     assert set(cuts) == {"en"} and model.table.any()
+
+
+def test_learns_from_every_labelled_document(spark):
+    texts = [f"{'bad' if i % 2 else 'good'} only{i} " + "word " * 20 for i in range(1000)]
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(len(texts))], LABELS)
+    model, _ = train(documents(spark, texts), labels, most_words=3000)
+    # Each text has a word of its own. A fifth is held out, and a fifth of the others sets the thresholds.
+    assert 550 < np.count_nonzero(model.table[:-1, 0]) < 750
+
+
+def test_copies_count_once_and_long_texts_stay_whole(spark):
+    docs = documents(spark, ["word " * 60_000, "a b", "a  B!"])
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(3)], LABELS)
+    rows = labelled_words(docs, labels).collect()
+    assert sorted((len(r["words"]) // 4, r["label"]) for r in rows) == [(2, 1), (60_000, 0)]
