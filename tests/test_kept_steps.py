@@ -29,3 +29,12 @@ def test_pagerank_works_its_edges_out_once(spark):
     ranks = {r[0]: r[1] for r in pagerank(edges).collect()}
     assert all(abs(rank - 1 / 3) < 1e-6 for rank in ranks.values()) and len(ranks) == 3
     assert seen.value == 3
+
+
+def test_one_task_writes_more_days_than_it_keeps_files_open(spark, tmp_path):
+    most = int(prepare(spark).conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    assert most > 0  # with 0, every task sorts all its rows by day
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(most + 20)]
+    rows = spark.range(5 * len(days), numPartitions=1).withColumn("ingest_date", F.date_add(F.lit(days[0]), (F.col("id") % len(days)).cast("int")))
+    assert overwrite_days(rows, str(tmp_path / "t"), days) == days
+    assert sorted(read_days(spark, str(tmp_path / "t"), rows.schema).collect()) == sorted(rows.collect())
