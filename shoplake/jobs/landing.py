@@ -63,7 +63,7 @@ def land_bronze_jsonl(spark: SparkSession, root: str, overwrite: bool = False) -
 def land_jsonl_folders(
     spark: SparkSession, root: str, target: str, sources: tuple[str, ...]
 ) -> str:
-    """Land all rows of the given sources that ``target`` lacks, as JSON Lines; returns ``target``.
+    """Land all rows of the given sources that ``target`` lacks, as gzipped JSON Lines; returns ``target``.
 
     Rows that came later for a day that has landed before go to further files of that day.
     """
@@ -77,10 +77,10 @@ def land_jsonl_folders(
             late = changed_days(rows.where(F.col(DAY).isin(*landed)), before)
             if late:
                 new = rows.where(F.col(DAY).isin(*late)).exceptAll(before.where(F.col(DAY).isin(*late)))
-                new.write.mode("append").partitionBy(DAY).json(folder)
+                new.write.mode("append").partitionBy(DAY).json(folder, compression="gzip")
             rows = rows.where(~F.col(DAY).isin(*landed))
         frames[source] = rows
-    landing.land_jsonl(spark, frames, target)
+    landing.land_jsonl(spark, frames, target, compression="gzip")
     return target
 
 

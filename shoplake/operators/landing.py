@@ -144,7 +144,7 @@ def landed_already(df: DataFrame, folder: str) -> list[dt.date]:
 
 
 def land_jsonl(
-    spark: SparkSession, frames: dict[str, DataFrame], target: str, overwrite: bool = False
+    spark: SparkSession, frames: dict[str, DataFrame], target: str, overwrite: bool = False, compression: str = "none"
 ) -> list[str]:
     """Write landed rows as JSON Lines under ``source=<s>/ingest_date=<d>/``.
 
@@ -164,6 +164,6 @@ def land_jsonl(
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
-            .json(folders[source])
+            .json(folders[source], compression=compression)
         )
     return list(folders.values())

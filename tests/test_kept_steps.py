@@ -38,3 +38,10 @@ def test_one_task_writes_more_days_than_it_keeps_files_open(spark, tmp_path):
     rows = spark.range(5 * len(days), numPartitions=1).withColumn("ingest_date", F.date_add(F.lit(days[0]), (F.col("id") % len(days)).cast("int")))
     assert overwrite_days(rows, str(tmp_path / "t"), days) == days
     assert sorted(read_days(spark, str(tmp_path / "t"), rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_landing_folders_of_streams_are_compressed(spark, sf0001, tmp_path):
+    target = land_jsonl_folders(spark, sf0001, str(tmp_path / "landing"), ("events",))
+    files = [f.name for f in (tmp_path / "landing").rglob("part-*")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    assert read_landed(spark, target, "events").count() == read_bronze(spark, sf0001, "events").count()
