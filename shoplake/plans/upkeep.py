@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.contracts import DAY, EVENTS, GOLD_SCHEMA
+from shoplake.contracts import DAY, EVENTS, GOLD_SCHEMA, field_or_null
 from shoplake.operators.cleaning import conform
 from shoplake.operators.fingerprints import day_fingerprints
 from shoplake.plans.lake import (
@@ -126,10 +126,13 @@ def extend_events(
     for first in range(0, len(days), at_once):
         part = days[first : first + at_once]
         stored = read_silver(spark, lake, "events", part[0], part[-1]).drop(*due)
-        landed = conform(read_bronze(spark, bronze_root, "events", part[0], part[-1], fmt, due), EVENTS, due)
+        landed = read_bronze(spark, bronze_root, "events", part[0], part[-1], fmt, due)
+        # Rows without any of the fields have nothing to supply.
+        landed = conform(landed.where(F.coalesce(*(field_or_null(landed, f"metadata.{f}") for f in due)).isNotNull()), EVENTS, due)
         # Structs are equal if all their fields are, NULLs included.
         row = F.struct(*EVENTS.columns).alias("_row")
-        filled = stored.select("*", row).join(landed.select(row, *due), "_row", "left")
+        others = [c for c in stored.columns if c not in EVENTS.columns]
+        filled = stored.select(row, *others).join(landed.select(row, *due), "_row", "left").select("_row.*", *others, *due)
         filled = filled.select(*silver_schema(spark, lake, "events").fieldNames())
         replace_days(filled, lake, table, {day: files[day][0] for day in part})
     for field in due:
