@@ -45,3 +45,10 @@ def test_landing_folders_of_streams_are_compressed(spark, sf0001, tmp_path):
     files = [f.name for f in (tmp_path / "landing").rglob("part-*")]
     assert files and all(name.endswith(".json.gz") for name in files)
     assert read_landed(spark, target, "events").count() == read_bronze(spark, sf0001, "events").count()
+
+
+def test_segments_work_events_out_once(spark):
+    rows = [(f"u{i % 10}", "view" if i % 3 else "purchase", "mobile", float(i)) for i in range(60)]
+    events, seen = counted(spark.createDataFrame(rows, "user_id string, event_type string, device string, order_value_usd double"))
+    assert user_kmeans_segments(events, k=2).count() == 10
+    assert seen.value == 60
