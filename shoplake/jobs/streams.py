@@ -27,8 +27,9 @@ def _run(
     work = target or new_workspace(spark, "stream")
     landing_root = land_jsonl_folders(spark, root, f"{work}/landing", sources)
     store = inc.ChangeStore(f"{work}/state")
-    query = inc.start(spark, landing_root, store, sources, refresh, files_per_trigger=files)
-    query.awaitTermination()
+    inc.start(spark, landing_root, store, sources, files_per_trigger=files).awaitTermination()
+    if refresh is not None:
+        inc.refresh_changed(spark, store, sources, refresh)
     return store
 
 

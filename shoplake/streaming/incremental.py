@@ -15,7 +15,8 @@ Each micro-batch is handled in ``foreachBatch``:
    far; an older copy arriving late changes nothing, a newer one wins. A day
    with many changes gets a merged folder, which later reads start from;
 3. derived tables (hourly counts, gold) are recomputed for exactly those days
-   and their day partitions replaced.
+   and their day partitions replaced. A stream that stops once all landed files
+   are read can leave this to ``refresh_changed``, which does it once for all batches.
 
 Progress lives in the checkpoint folder; restarting the query resumes after
 the last committed batch without loss or duplication, and rows of any past
@@ -38,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.contracts import CONTRACTS, DAY, GOLD_SCHEMA, SILVER_SCHEMAS
 from shoplake.operators.cleaning import conform, dedup_columns, drop_null_keys, keep_newest
 from shoplake.operators.metrics import count_events, product_metrics
+from shoplake.plans.lake import read_if_there
 from shoplake.sources.storage import overwrite_days, read_days
 
 #: Folders of changes that a day may have before they are merged into one.
@@ -83,6 +85,10 @@ class ChangeStore:
     def derived(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/derived/{name}"
 
+    @property
+    def refreshed(self) -> str:
+        return f"{self.root.rstrip('/')}/refreshed"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root.rstrip('/')}/checkpoint"
@@ -204,6 +210,27 @@ def refresh_gold(spark: SparkSession, store: ChangeStore, days: list[dt.date]) -
     overwrite_days(product_metrics(*frames), store.derived("gold"), days)
 
 
+def refresh_changed(spark: SparkSession, store: ChangeStore, sources: tuple[str, ...], refresh: Refresher) -> None:
+    """Recompute derived tables for the days that have changes since the last call.
+
+    The newest batch of each day is noted after its tables are written, so the next
+    call makes up for one that was stopped.
+    """
+    schema = "source string, day string, batch long"
+    noted = read_if_there(spark, store.refreshed, schema).groupBy("source", "day").agg(F.max("batch").alias("batch"))
+    before = {(r.source, r.day): r.batch for r in noted.collect()}
+    changed = {}
+    for source in sources:
+        for day, folders in change_folders(spark, store, source).items():
+            batch = int(folders[-1].split("/batch=")[-1].split("/")[0])
+            if batch > before.get((source, day), -1):
+                changed[source, day] = batch
+    if changed:
+        refresh(spark, store, sorted({dt.date.fromisoformat(day) for _, day in changed}))
+        rows = [(source, day, batch) for (source, day), batch in changed.items()]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(store.refreshed)
+
+
 def start(
     spark: SparkSession,
     landing_root: str,

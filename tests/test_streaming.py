@@ -92,3 +92,35 @@ def test_changes_to_read_stay_few_over_many_batches(spark):
         assert len(inc.change_folders(spark, store, "events")["2026-03-02"]) <= 2
     got = {r.event_id: r.event_type for r in inc.current_silver(spark, store, "events").collect()}
     assert got == {"E": "kind5"} | {f"E{i}": "view" for i in range(6)}
+
+
+def test_days_are_refreshed_once_for_all_batches_and_again_after_new_changes(spark):
+    # Made-up events: three batches for one day, then one more for another day.
+    store = inc.ChangeStore(f"{new_workspace(spark, 'refresh-test')}/state")
+    given = "ingest_date date, event_id string, event_type string, product_id string, source string"
+    calls = []
+
+    def land(batch_id, day):
+        rows = spark.createDataFrame([(day, f"E{batch_id}", "view", "P1", "events")], given)
+        inc.append_changes(store, "events", inc._batch_rows(rows, "events"), batch_id)
+
+    def refresh(_spark, _store, days):
+        calls.append(days)
+
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    for batch_id in range(3):
+        land(batch_id, first)
+    for _ in range(2):
+        inc.refresh_changed(spark, store, ("events",), refresh)
+    assert calls == [[first]]
+    land(3, second)
+    inc.refresh_changed(spark, store, ("events",), refresh)
+    assert calls == [[first], [second]]
+
+
+def test_stream_job_refreshes_its_table_once_over_several_batches(spark, sf0001, monkeypatch):
+    calls = []
+    refresh = inc.refresh_hourly
+    monkeypatch.setattr(inc, "refresh_hourly", lambda *given: (calls.append(given[2]), refresh(*given)))
+    assert streams.streaming_hourly_event_counts(spark, sf0001, files_per_trigger=5).count() > 0
+    assert len(calls) == 1
