@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shoplake.contracts import CONTRACTS, DAY, EVENT_METADATA_FIELDS, SILVER_SCHEMAS, field_or_null
@@ -234,36 +235,44 @@ def gold_integrity_check(gold: DataFrame, products: DataFrame) -> DataFrame:
     return long.select(DAY, "rule", "violations", (F.col("violations") == 0).alias("passed"))
 
 
+def _value_text(field: T.StructField) -> Column:
+    """A column's value as text that is the same for equal values only."""
+    column, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+    if kind in ("double", "float"):
+        # -0.0 and 0.0 are one value; adding 0.0 maps both to 0.0.
+        column = column + F.lit(0.0)
+    elif kind == "timestamp":
+        column = F.unix_micros(column)
+    elif kind == "binary":
+        column = F.hex(column)
+    elif kind in ("struct", "array"):
+        column = F.when(column.isNotNull(), F.to_json(F.struct(column)))
+    return column.cast("string")
+
+
 def profile_table(df: DataFrame) -> DataFrame:
-    """Per column: position, type, row count, NULL count and exact distinct count."""
+    """Per column: position, type, row count, NULL count and exact distinct count.
+
+    Each value is counted as a row of its own, with its column's position, so what a task
+    keeps of a distinct value is that value and not a whole row.
+    """
     fields = df.schema.fields
-    aggs = [F.count("*").alias("_rows")]
-    for i, field in enumerate(fields):
-        c = F.col(field.name)
-        if field.dataType.typeName() in ("double", "float"):
-            # -0.0 and 0.0 are one value; adding 0.0 maps both to 0.0.
-            c = c + F.lit(0.0)
-        aggs.append(F.count_if(F.col(field.name).isNull()).alias(f"_null_{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_distinct_{i}"))
-    totals = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.col(f"_null_{i}").alias("null_count"),
-            F.col(f"_distinct_{i}").alias("distinct_count"),
-        )
-        for i, field in enumerate(fields)
-    ]
-    exploded = totals.select(F.col("_rows").alias("row_count"), F.explode(F.array(*entries)).alias("e"))
-    return exploded.select(
-        "e.column_name",
-        "e.position",
-        "e.data_type",
-        "row_count",
-        F.col("e.null_count").cast("long").alias("null_count"),
-        F.col("e.distinct_count").cast("long").alias("distinct_count"),
+    columns = df.sparkSession.createDataFrame(
+        [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(fields, 1)],
+        "column_name string, position int, data_type string",
+    )
+    cells = F.array(*[F.struct(F.lit(i).alias("position"), _value_text(f).alias("value")) for i, f in enumerate(fields, 1)])
+    values = df.select(F.inline(cells)).groupBy("position", "value").agg(F.count("*").alias("_n"))
+    counts = values.groupBy("position").agg(
+        F.sum("_n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    return columns.join(counts, "position", "left").select(
+        "column_name",
+        "position",
+        "data_type",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("row_count", "null_count", "distinct_count")],
     )
 
 

@@ -8,6 +8,7 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from shoplake.operators import quality
 from shoplake.contracts import SILVER_SCHEMAS
 from shoplake.jobs import analytics, core
 from shoplake.plans import serving
@@ -197,3 +198,13 @@ def test_empty_landed_tables_give_empty_results(spark):
                 analytics.current_products_upsert):
         result = job(spark, root)
         assert result.columns and result.count() == 0, job
+
+
+def test_profile_keeps_values_apart_and_does_not_copy_whole_rows(spark):
+    rows = [(0.0, "a", b"\xff", [1, None]), (-0.0, "A", b"\xfe", [1]), (float("nan"), "a ", b"\xff", None), (None, None, None, [1])]
+    profile = quality.profile_table(spark.createDataFrame(rows, "x double, t string, b binary, l array<int>"))
+    got = {r.column_name: (r.position, r.row_count, r.null_count, r.distinct_count) for r in profile.collect()}
+    assert got == {"x": (1, 4, 1, 2), "t": (2, 4, 1, 3), "b": (3, 4, 1, 2), "l": (4, 4, 1, 2)}
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    empty = quality.profile_table(spark.createDataFrame([], "x double")).collect()
+    assert [tuple(r) for r in empty] == [("x", 1, "double", 0, 0, 0)]
