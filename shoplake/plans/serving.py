@@ -84,9 +84,13 @@ def load_date(gold: DataFrame, name: str, day: dt.date) -> None:
 
 
 def totals_by_name(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Rows and totals per ingest date that each table or view shows under its name."""
+    """Rows and totals per ingest date that each table or view shows under its name.
+
+    The database is part of the name, since a session's temporary view would hide a listed one.
+    """
+    database = spark.catalog.currentDatabase()
     shown = [
-        spark.table(name).groupBy(F.lit(name).alias("object_name"), DAY).agg(
+        spark.table(name if "." in name else f"{database}.{name}").groupBy(F.lit(name).alias("object_name"), DAY).agg(
             F.count("*").alias("row_count"), *(F.sum(c).alias(c) for c in ("total_views", "total_orders", "total_revenue"))
         )
         for name in names
