@@ -6,6 +6,9 @@ so tokenising and shingling run inside the JVM on whole texts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,14 +133,15 @@ def near_duplicate_reviews(
 ) -> DataFrame:
     """Pairs of distinct normalised review texts with shingle Jaccard similarity >= threshold.
 
-    Candidates come from MinHash banding: each text gets ``bands`` keys, each
-    the hash of ``rows_per_band`` min-hashes, and texts sharing a key are
-    candidates. A pair with similarity s shares some key with probability
-    1 - (1 - s^r)^b, near 1 above 0.8 for the defaults. Every candidate's
-    similarity is then computed exactly from the shingle sets, so no pair
-    below the threshold is reported. Only texts with nearly the same shingles
-    share a key, so a key's group is a cluster of near duplicates; large ones
-    are paired in blocks, by many tasks.
+    Texts with the same shingles, such as a passage repeated more or less often,
+    are compared with others as one. Candidates come from MinHash banding: each
+    set of shingles gets ``bands`` keys, each the hash of ``rows_per_band``
+    min-hashes, and sets sharing a key are candidates. A pair with similarity s
+    shares some key with probability 1 - (1 - s^r)^b, near 1 above 0.8 for the
+    defaults. Every candidate's similarity is then computed exactly from the
+    shingle sets, so no pair below the threshold is reported. Only nearly equal
+    sets share a key, so a key's group is a cluster of near duplicates; large
+    ones are paired in blocks, by many tasks.
     """
     # Distinct texts are far fewer than reviews. Checkpointing them (into the
     # session's checkpoint folder) lets the text functions below run once per
@@ -157,44 +161,64 @@ def near_duplicate_reviews(
         words.groupBy(F.array_join("_words", " ").alias("text"))
         .agg(F.sum("_n").alias("reviews"))
         .withColumn("_words", F.split("text", " "))
-        .withColumn("shingles", word_shingles(F.col("_words")))
+        .withColumn("shingles", F.sort_array(word_shingles(F.col("_words"))))
         .drop("_words")
+        .withColumn("_set", F.sha2(F.array_join("shingles", "\n"), 256))
+        .checkpoint()
+    )
+    sets = (
+        texts.select("_set", "shingles")
+        .dropDuplicates(["_set"])
         .withColumn("_id", F.monotonically_increasing_id())
         .checkpoint()
     )
     # Min-hash signature: for each of bands * rows_per_band seeded hashes, the
-    # smallest hash over the text's shingles, as plain aggregate columns.
+    # smallest hash over the set's shingles, as plain aggregate columns.
     n_hashes = bands * rows_per_band
-    per_shingle = texts.select("_id", F.explode("shingles").alias("_s"))
+    per_shingle = sets.select("_id", F.explode("shingles").alias("_s"))
     signature = per_shingle.groupBy("_id").agg(
         *[F.min(F.xxhash64(F.lit(k), F.col("_s"))).alias(f"_h{k}") for k in range(n_hashes)]
     )
-    band_keys = F.array_distinct(
-        F.array(
-            *[
-                F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows_per_band + j}") for j in range(rows_per_band)])
-                for b in range(bands)
-            ]
-        )
+    band_keys = F.array(
+        *[
+            F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows_per_band + j}") for j in range(rows_per_band)])
+            for b in range(bands)
+        ]
     )
-    # Candidates are found by id alone; texts and shingles are fetched once for each pair.
-    keyed = signature.select("_id", F.explode(band_keys).alias("_band_key"))
-    pairs = pairs_within(keyed, ["_band_key"], "_id").select(F.col("a").alias("_a"), F.col("b").alias("_b")).distinct()
+    keys = signature.select("_id", band_keys.alias("_keys")).checkpoint()
+    keyed = keys.select("_id", F.posexplode("_keys").alias("_band", "_key"))
+    shared = keyed.groupBy("_band", "_key").agg(F.count("*").alias("_n")).where("_n > 1")
+    similar = keyed.join(shared, ["_band", "_key"]).select("_id").distinct()
+    # Each set brings its keys of earlier bands along. A pair counts only in the first
+    # band that it shares, so the many pairs of a large cluster need no deduplication.
+    members = keys.join(similar, "_id").select("_id", "_keys", F.posexplode("_keys").alias("_band", "_key")).select(
+        "_band", "_key", F.struct("_id", F.slice("_keys", F.lit(1), F.col("_band")).alias("earlier")).alias("_member")
+    )
+    met_before = reduce(or_, [F.get("a.earlier", F.lit(b)) == F.get("b.earlier", F.lit(b)) for b in range(bands)])
+    pairs = pairs_within(members, ["_band", "_key"], "_member").where(~F.coalesce(met_before, F.lit(False))).select(
+        F.col("a._id").alias("_a"), F.col("b._id").alias("_b")
+    )
+    # Tasks hold their share of the sets or texts and let the pairs pass by: sorting the
+    # pairs would take memory for the shingles or texts of every one.
     for side in ("_a", "_b"):
-        content = F.struct("text", "reviews").alias(f"{side}_text"), F.col("shingles").alias(f"{side}_shingles")
-        pairs = pairs.join(texts.select(F.col("_id").alias(side), *content), side)
+        content = F.col("_set").alias(f"{side}_set"), F.col("shingles").alias(f"{side}_shingles")
+        pairs = pairs.join(sets.select(F.col("_id").alias(side), *content).hint("shuffle_hash"), side)
     similarity = F.size(F.array_intersect("_a_shingles", "_b_shingles")).cast("double") / F.size(
         F.array_union("_a_shingles", "_b_shingles")
     )
-    scored = pairs.select(
-        F.least("_a_text", "_b_text").alias("_a"),
-        F.greatest("_a_text", "_b_text").alias("_b"),
-        similarity.alias("similarity"),
+    scored = pairs.select("_a_set", "_b_set", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    named = texts.select("_set", F.struct("text", "reviews").alias("_text"))
+    for side in ("_a", "_b"):
+        members = named.select(F.col("_set").alias(f"{side}_set"), F.col("_text").alias(f"{side}_text"))
+        scored = scored.join(members.hint("shuffle_hash"), f"{side}_set")
+    different = scored.select(
+        F.least("_a_text", "_b_text").alias("a"), F.greatest("_a_text", "_b_text").alias("b"), "similarity"
     )
-    return scored.where(F.col("similarity") >= threshold).select(
-        F.col("_a.text").alias("text_a"),
-        F.col("_b.text").alias("text_b"),
+    equal = pairs_within(named, ["_set"], "_text").select("a", "b", F.lit(1.0).alias("similarity"))
+    return different.unionByName(equal).select(
+        F.col("a.text").alias("text_a"),
+        F.col("b.text").alias("text_b"),
         "similarity",
-        F.col("_a.reviews").alias("reviews_a"),
-        F.col("_b.reviews").alias("reviews_b"),
+        F.col("a.reviews").alias("reviews_a"),
+        F.col("b.reviews").alias("reviews_b"),
     )

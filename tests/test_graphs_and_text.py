@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import regex
 
-from shoplake.operators import graph
+from shoplake.operators import graph, reviews
 from shoplake.jobs import analytics
 from shoplake.jobs.core import silver
 
@@ -154,6 +154,28 @@ def test_near_duplicate_reviews_precision_and_recall(spark, sf001):
         assert sum(pair in got for pair in strong) >= 0.95 * len(strong)
 
 
+def test_clusters_of_near_duplicate_reviews_pair_once_and_unsorted(spark):
+    # Reviews made up for the test: passages told one to four times, with another last word each.
+    passages = [[f"{topic}{i}" for i in range(30)] for topic in ("fit", "colour")]
+    texts = [" ".join([*p * times, last]) for p in passages for times in range(1, 5) for last in ("good", "fine", "poor")]
+    rows = [(t,) for t in texts] + [(texts[0].upper(),), ("too short",), (None,)]
+    found = reviews.near_duplicate_reviews(spark.createDataFrame(rows, "review_text string"))
+
+    def shingles(text):
+        w = text.split(" ")
+        return {tuple(w[i : i + 3]) for i in range(len(w) - 2)}
+
+    expected = {}
+    for a, b in itertools.combinations(sorted(texts), 2):
+        similarity = len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+        if similarity >= 0.8:
+            expected[a, b] = (similarity, 1 + (a == texts[0]), 1 + (b == texts[0]))
+    assert 1.0 in {similarity for similarity, _, _ in expected.values()}
+    assert sorted(tuple(r) for r in found.collect()) == sorted((*pair, *values) for pair, values in expected.items())
+    # Sorting pairs would hold the texts of every pair in memory; hash joins hold each text once.
+    assert found._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") >= 4
+
+
 def test_components_of_long_chains_and_loops(spark):
     chain = [(f"p{i:03}", f"p{i + 1:03}") for i in range(130)]
     edges = spark.createDataFrame([*chain, ("x", "x"), ("z", "y"), ("y", "w")], "src string, dst string")
